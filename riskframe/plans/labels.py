@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import rfm as rfm_ops
 from riskframe.operators import segments as seg
 from riskframe.operators.joins import lookup_join
-from riskframe.session import job_dir
+from riskframe.session import job_dir, materialize
 from riskframe.sources.tables import load
 
 RFM_COLUMNS = ["CustomerId", "recency", "frequency", "monetary"]
@@ -42,14 +42,14 @@ def create_target(
     before the k-means rounds read it repeatedly.
     """
     r = rfm_ops.rfm(tx, snapshot=snapshot, keep_rows=True)
-    r = r.checkpoint()
-    scaled = rfm_ops.rfm_scaled(r).checkpoint()
+    r = materialize(r)
+    scaled = materialize(rfm_ops.rfm_scaled(r))
     if use_mllib:
         segments, cents = seg.mllib_segments(scaled, k=k, seed=seed), []
     else:
         segments, cents = seg.kmeans_segments(scaled, k=k)
-    segments = segments.checkpoint()
-    profile = seg.segment_profile(r, segments).checkpoint()
+    segments = materialize(segments)
+    profile = materialize(seg.segment_profile(r, segments))
     hr = seg.high_risk_cluster(profile)
     labels = seg.label_customers(r, segments, hr)
     return RiskTarget(r, scaled, segments, profile, labels, cents)

@@ -44,3 +44,13 @@ def is_local_path(path: str) -> bool:
 
 def local_exists(path: str) -> bool:
     return is_local_path(path) and os.path.exists(path.removeprefix("file:"))
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder, cutting its lineage.
+
+    Used before a table is read several times (k-means rounds, estimator
+    fits), so a lost executor recomputes nothing upstream.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
