@@ -145,6 +145,27 @@ def create_risk_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/customers")
 
 
+def label_consistency(labeled: DataFrame) -> DataFrame:
+    """Per label value (null included): rows, distinct customers, and the
+    number of customers in the whole table carrying two or more labels."""
+    per_label = labeled.groupBy("is_high_risk").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("CustomerId").alias("customers")
+    )
+    conflicting = (
+        labeled.filter(F.col("CustomerId").isNotNull() & F.col("is_high_risk").isNotNull())
+        .groupBy("CustomerId").agg(F.count_distinct("is_high_risk").alias("_k"))
+        .agg(F.count(F.when(F.col("_k") > 1, 1)).alias("conflicting"))
+    )
+    return per_label.crossJoin(F.broadcast(conflicting)).select(
+        "is_high_risk", "row_count", "customers", "conflicting"
+    )
+
+
+def label_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label values of the labelled extract and customers with two labels."""
+    return label_consistency(load(spark, data_dir, "labeled_transactions"))
+
+
 def customer_risk_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: amount aggregates, RFM, segment and label."""
     from riskframe.operators.customers import customer_aggregates
