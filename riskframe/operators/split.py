@@ -10,7 +10,8 @@ partitioning.  Positions are computed without sending a class to one task:
   (class, 4-hex-digit prefix) bucket plus the bucket's offset, which comes
   from a table of at most 2 x 65,536 bucket totals,
 * copies of one hash are numbered by (input partition, row) order, again
-  without gathering a whole group of copies in one task.
+  without gathering a whole group of copies in one task; the row ids are
+  fixed by a checkpoint so every branch of the plan sees the same ids.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
 from riskframe.operators.joins import lookup_join
+from riskframe.session import materialize
 
 PREFIX_DIGITS = 4
 
@@ -86,7 +88,11 @@ def copy_ordinals(rows: DataFrame, group_col: str = "_h", uid_col: str = "_uid")
 def positions(df: DataFrame, class_col: str, key_col: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Each row of ``df`` with ``_pos`` (0-based position within its class in
     hash order) and a table of class sizes (class, ``_size``)."""
-    rows = df.withColumn("_uid", F.monotonically_increasing_id()).withColumn("_h", order_hash(F.col(key_col), seed))
+    # Row ids are fixed once by a checkpoint: every later branch (counts per
+    # hash, per-partition numbering) must see the same ids, also after a retry.
+    rows = materialize(
+        df.withColumn("_uid", F.monotonically_increasing_id()).withColumn("_h", order_hash(F.col(key_col), seed))
+    )
     keys = rows.groupBy(class_col, "_h").agg(F.count(F.lit(1)).alias("_cnt"))
     starts = hash_positions(keys, class_col)
     sizes = keys.groupBy(class_col).agg(F.sum("_cnt").alias("_size"))
