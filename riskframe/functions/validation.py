@@ -20,7 +20,7 @@ error ``body``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -47,42 +47,55 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _field(v: Column, name: str, kind: str) -> Column:
-    """The typed value of one field, or null when it is not valid."""
+def _parts(v: Column, i: int, name: str) -> list[Column]:
+    """JSON type, text and number of one field, computed once per row."""
     path = f"$.{name}"
-    sub = F.variant_get(v, path, "variant")
-    t = F.schema_of_variant(sub)
-    text = F.try_variant_get(v, path, "string")
+    return [
+        F.schema_of_variant(F.variant_get(v, path, "variant")).alias(f"_t{i}"),
+        F.try_variant_get(v, path, "string").alias(f"_s{i}"),
+        F.try_variant_get(v, path, "double").alias(f"_d{i}"),
+    ]
+
+
+def _typed(i: int, kind: str) -> Column:
+    """The typed value of field ``i``, or null when it is not valid."""
+    t, text, num = F.col(f"_t{i}"), F.col(f"_s{i}"), F.col(f"_d{i}")
     if kind == "string":
         return F.when(t == F.lit("STRING"), text)
     if kind == "double":
-        as_num = F.try_variant_get(v, path, "double")
         as_text = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
-        x = F.when(t.rlike(NUMERIC_TYPES), as_num).when(t == F.lit("STRING"), as_text)
+        x = F.when(t.rlike(NUMERIC_TYPES), num).when(t == F.lit("STRING"), as_text)
         return F.when(_finite(x), x)
     if kind == "int":
-        as_num = F.try_variant_get(v, path, "double")
-        num_ok = t.rlike(NUMERIC_TYPES) & _finite(as_num) & (as_num == F.floor(as_num))
-        from_num = F.when(num_ok, as_num.try_cast("int"))
+        num_ok = t.rlike(NUMERIC_TYPES) & _finite(num) & (num == F.floor(num))
+        from_num = F.when(num_ok, num.try_cast("int"))
         from_text = F.when((t == F.lit("STRING")) & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))
         return F.coalesce(from_num, from_text)
     raise ValueError(f"unknown field kind {kind}")
 
 
-def validate_body(body: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    """Columns ``valid``, ``errors`` (failing field names in field order, or
-    ``["body"]``) and one typed column per field (null where it failed)."""
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    values = {name: F.when(is_object, _field(v, name, kind)) for name, kind in fields}
+def validate(df: DataFrame, fields: list[tuple[str, str]], body: str = "body", keep: list[str] = ()) -> DataFrame:
+    """``keep`` columns, then ``valid``, ``errors`` (failing field names in
+    field order, or ``["body"]``) and one typed column per field (null where
+    it failed).
+
+    Built as stacked projections (parse once, extract each field once, then
+    type and check), so the body is parsed a single time per row.
+    """
+    parsed = df.select(*keep, F.try_parse_json(F.col(body)).alias("_v"))
+    obj = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    extracted = parsed.select(
+        *keep, obj.alias("_obj"), *[c for i, (name, _) in enumerate(fields) for c in _parts(F.col("_v"), i, name)]
+    )
+    typed = extracted.select(
+        *keep, "_obj",
+        *[F.when(F.col("_obj"), _typed(i, kind)).cast(kind).alias(name) for i, (name, kind) in enumerate(fields)],
+    )
     per_field = F.filter(
-        F.array(*[F.when(values[name].isNull(), F.lit(name)) for name, _ in fields]), lambda x: x.isNotNull()
+        F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name, _ in fields]), lambda x: x.isNotNull()
+    )
+    errors = F.when(F.col("_obj"), per_field).otherwise(F.array(F.lit("body")))
+    checked = typed.withColumn("errors", errors)
+    return checked.select(
+        *keep, (F.size("errors") == 0).alias("valid"), "errors", *[name for name, _ in fields]
     )
-    errors = F.when(is_object, per_field).otherwise(F.array(F.lit("body")))
-    out = [
-        (F.size(errors) == 0).alias("valid"),
-        errors.alias("errors"),
-    ]
-    kinds = {"double": "double", "int": "int", "string": "string"}
-    out += [values[name].cast(kinds[kind]).alias(name) for name, kind in fields]
-    return out

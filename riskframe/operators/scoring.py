@@ -6,9 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.validation import PREDICT_REQUEST, RISK_REQUEST, validate_body
+from riskframe.functions.validation import PREDICT_REQUEST, RISK_REQUEST, validate
 from riskframe.operators.customers import AGGREGATE_COLUMNS, attach_customer_aggregates
 from riskframe.operators.models import with_probabilities
+from riskframe.session import materialize
 
 # The five request features stand for these model inputs, in order.
 REQUEST_FEATURE_MAP = ["CountryCode", "Amount", "Value", "PricingStrategy", "FraudResult"]
@@ -17,18 +18,29 @@ RISK_NUMERIC = ["Amount", "Value", "CountryCode", "PricingStrategy", *AGGREGATE_
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """request_id, valid, errors, feature_1 ... feature_5 for every row."""
-    return requests.select("request_id", *validate_body(F.col("body"), PREDICT_REQUEST))
+    return validate(requests, PREDICT_REQUEST, keep=["request_id"])
 
 
 def validate_transactions(requests: DataFrame) -> DataFrame:
     """request_id, valid, errors and the nine typed risk-request fields."""
-    return requests.select("request_id", *validate_body(F.col("body"), RISK_REQUEST))
+    return validate(requests, RISK_REQUEST, keep=["request_id"])
+
+
+def valid_only(checked: DataFrame) -> DataFrame:
+    """Valid rows of a validated batch table.
+
+    The validated table is checkpointed first: it is read once more for the
+    filter, and a filter written directly over the validation expressions
+    makes the optimizer's constraint inference grow with every field alias.
+    """
+    return materialize(checked).filter(F.col("valid"))
 
 
 def quarantine(requests: DataFrame) -> DataFrame:
     """Invalid requests unchanged, with their errors."""
-    checked = requests.select("*", *validate_body(F.col("body"), PREDICT_REQUEST)[:2])
-    return checked.filter(~F.col("valid")).select("request_id", "received_at", "client_id", "body", "errors")
+    cols = ["request_id", "received_at", "client_id", "body"]
+    checked = materialize(validate(requests, PREDICT_REQUEST, keep=cols))
+    return checked.filter(~F.col("valid")).select(*cols, "errors")
 
 
 def score_features(model: PipelineModel, valid: DataFrame) -> DataFrame:
@@ -44,9 +56,10 @@ def risk_request_features(valid: DataFrame, aggregates: DataFrame) -> DataFrame:
     """Valid risk requests with the stored aggregates of their customer
     (customers missing from the store get nulls and std 0)."""
     fields = [n for n, _ in RISK_REQUEST]
-    return attach_customer_aggregates(
-        valid.select("request_id", *fields), aggregates, spread_by=["request_id"]
-    ).select("request_id", *fields, *AGGREGATE_COLUMNS)
+    requests = valid.select("request_id", *fields)
+    return attach_customer_aggregates(requests, aggregates, spread_by=["request_id"]).select(
+        "request_id", *fields, *AGGREGATE_COLUMNS
+    )
 
 
 def risk_scores(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ def request_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def score_requests_report(spark, data_dir):
     """Valid scoring requests scored by the logistic model."""
     model = request_model(spark, data_dir)
-    valid = sc.validate_requests(load(spark, data_dir, "predict_requests")).filter("valid")
-    return sc.score_features(model, valid)
+    return sc.score_features(model, sc.valid_only(sc.validate_requests(load(spark, data_dir, "predict_requests"))))
 
 
 def stored_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def stored_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_request_features_report(spark, data_dir):
     """Valid risk requests with their customer's stored amount aggregates."""
-    valid = sc.validate_transactions(load(spark, data_dir, "risk_requests")).filter("valid")
+    valid = sc.valid_only(sc.validate_transactions(load(spark, data_dir, "risk_requests")))
     return sc.risk_request_features(valid, stored_aggregates(spark, data_dir))
 
 
@@ -82,8 +81,7 @@ def score_latest(spark: SparkSession, runs: DataFrame, requests: DataFrame, expe
     """Load the newest run's model once and score validated requests."""
     row = sc.require_latest_run(runs, experiment_id)
     model = PipelineModel.load(row["model_uri"])
-    valid = sc.validate_requests(requests).filter("valid")
-    return sc.score_features(model, valid)
+    return sc.score_features(model, sc.valid_only(sc.validate_requests(requests)))
 
 
 def score_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:

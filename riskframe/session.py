@@ -24,10 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(base)
         return base.rstrip("/")
     if sc.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="riskframe-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        sc.setCheckpointDir(base)
-        return base
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
@@ -46,11 +44,15 @@ def local_exists(path: str) -> bool:
     return is_local_path(path) and os.path.exists(path.removeprefix("file:"))
 
 
-def materialize(df):
-    """Checkpoint ``df`` into the shared folder, cutting its lineage.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet below the shared folder and read it back.
 
-    Used before a table is read several times (k-means rounds, estimator
-    fits), so a lost executor recomputes nothing upstream.
+    Cuts the lineage in one job (an RDD checkpoint would compute the plan
+    twice), so a lost executor recomputes nothing upstream, and later reads
+    get column pruning and filter pushdown.  Used before a table is read
+    several times (k-means rounds, estimator fits, split positions).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

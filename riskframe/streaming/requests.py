@@ -18,9 +18,24 @@ RISK_SCHEMA = "request_id bigint, CustomerId string, risk_probability double"
 
 
 def quarantine_stream(requests: DataFrame, out: str, checkpoint: str):
-    """Append invalid requests (unchanged, with errors) to a Parquet sink."""
-    writer = sc.quarantine(requests).writeStream.format("parquet").option("path", out).outputMode("append")
-    return run_available(writer, checkpoint)
+    """Append invalid requests (unchanged, with errors) to a Parquet sink.
+
+    Each micro-batch is validated into a cached table and then filtered, so
+    the filter is planned over the cache rather than over the validation
+    expressions themselves.
+    """
+    from riskframe.functions.validation import validate
+
+    cols = ["request_id", "received_at", "client_id", "body"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = validate(batch, PREDICT_REQUEST, keep=cols).persist()
+        try:
+            write_batch(checked.filter(~F.col("valid")).select(*cols, "errors"), out, batch_id)
+        finally:
+            checked.unpersist()
+
+    return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
 
 
 def _as_json(df: DataFrame) -> DataFrame:
@@ -29,12 +44,10 @@ def _as_json(df: DataFrame) -> DataFrame:
 
 def score_stream(requests: DataFrame, model: PipelineModel, results: str, rejected: str, checkpoint: str):
     """Validate each arriving request; score valid ones, quarantine the rest."""
-    from riskframe.functions.validation import validate_body
+    from riskframe.functions.validation import validate
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.select(
-            "request_id", "received_at", "client_id", "body", *validate_body(F.col("body"), PREDICT_REQUEST)
-        ).persist()
+        checked = validate(batch, PREDICT_REQUEST, keep=["request_id", "received_at", "client_id", "body"]).persist()
         try:
             scored = sc.score_features(model, checked.filter("valid"))
             write_batch(_as_json(scored), results, batch_id, fmt="text")
@@ -52,10 +65,12 @@ def risk_request_stream(requests: DataFrame, model: PipelineModel, stored: DataF
     table = stored.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = sc.validate_transactions(batch).filter("valid")
+        checked = sc.validate_transactions(batch).persist()
+        valid = checked.filter("valid")
         feats = sc.risk_request_features(valid, table)
         feats = feats.fillna(0.0, subset=["total_transaction_amount", "transaction_count"])
         write_batch(_as_json(sc.risk_scores(model, feats)), results, batch_id, fmt="text")
+        checked.unpersist()
 
     try:
         return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
