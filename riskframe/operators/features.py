@@ -299,24 +299,39 @@ def fit_feature_definition(
     before the four estimators read them; each estimator is fitted on the
     output of the previous one, as in a ``Pipeline``.
     """
+    return fit_and_transform(tx, numeric, categorical, approximate)[0]
+
+
+def fit_and_transform(
+    tx: DataFrame,
+    numeric: list[str] = NUMERIC_FEATURES,
+    categorical: list[str] = CATEGORICAL_FEATURES,
+    approximate: bool = False,
+    key: str = "TransactionId",
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit the definition on ``tx`` and return it with ``tx``'s wide feature
+    table, reusing the materialised enriched table instead of aggregating
+    the transactions a second time."""
     head = [TimeFeatures(), CustomerAggregates()]
     enriched = tx
     for stage in head:
         enriched = stage.transform(enriched)
-    enriched = materialize(enriched.select("TransactionId", *numeric, *categorical))
+    enriched = materialize(enriched.select(key, *numeric, *categorical))
     stages = [
         MedianImputer(inputCols=numeric, approximate=approximate),
         ZScaler(inputCols=numeric),
         ModeImputer(inputCols=categorical),
         DropFirstOneHot(inputCols=categorical),
     ]
-    fitted = PipelineModel(stages=[]).stages
+    fitted = []
     current = enriched
     for est in stages:
         model = est.fit(current)
         current = model.transform(current)
         fitted.append(model)
-    return PipelineModel(stages=head + fitted)
+    model = PipelineModel(stages=head + fitted)
+    names = feature_names(model)
+    return model, current.select(key, *[F.col(f"`{n}`").alias(n) for n in names])
 
 
 def feature_names(model: PipelineModel) -> list[str]:

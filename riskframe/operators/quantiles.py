@@ -1,17 +1,20 @@
 """Exact and approximate quantiles of several numeric columns.
 
 Exact quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted
-non-null values (1, 2, 4, 10 have median 3), as the reference statistics
-packages do.  Spark's ``percentile`` is exact but keeps every distinct value
-of a column in one buffer, which does not hold at scale.  ``exact_quantiles``
-instead takes two passes:
-
-1. one aggregate gives, per column, ``n`` and approximate quantiles at
-   ``p - d`` and ``p + d``: a bracket that is guaranteed to contain the exact
-   order statistics needed for ``p``;
-2. one scan counts the values below each bracket and groups the values inside
-   it by value; a window over those few distinct values (a small fraction of
-   the column) finds the exact order statistics.
+non-null values (1, 2, 4, 10 have median 3), as common statistics packages
+do.  Spark's ``percentile`` is exact but keeps every distinct value of a
+column (with its count) in one buffer.  ``exact_quantiles`` therefore first
+counts each column's values and estimates its distinct values, then:
+
+* columns with at most ``SINGLE_BUFFER_DISTINCT`` distinct values (codes,
+  flags, amounts in whole units) use ``percentile`` directly: its buffer is
+  bounded by that size check, not by the row count;
+* other columns take two more passes: one aggregate gives approximate
+  quantiles at ``p - d`` and ``p + d``, a bracket guaranteed to contain the
+  exact order statistics needed for ``p``; one scan counts the values below
+  each bracket and groups the values inside it by value, and a window over
+  those few distinct values (a small fraction of the column) finds the exact
+  order statistics.
 
 Only the final numbers (columns x probabilities) reach the driver.
 """
@@ -27,7 +30,9 @@ from riskframe.functions.numeric import clean_double
 
 # Relative rank error of the bracketing sketch; brackets cover about 6/ACCURACY
 # of a column's rows.
-BRACKET_ACCURACY = 100_000
+BRACKET_ACCURACY = 20_000
+# Largest estimated distinct count for which one exact buffer is used.
+SINGLE_BUFFER_DISTINCT = 200_000
 DEFAULT_APPROX_ACCURACY = 10_000
 
 
@@ -42,6 +47,26 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
     NaN counts as missing.  A column without values maps every ``p`` to None.
     """
     vals = {c: clean_double(F.col(f"`{c}`")) for c in columns}
+    sizes = df.agg(
+        *[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)],
+        *[F.approx_count_distinct(vals[c], 0.02).alias(f"d{i}") for i, c in enumerate(columns)],
+    ).first()
+    result: dict = {c: {p: None for p in probs} for c in columns}
+    present = [c for i, c in enumerate(columns) if sizes[f"n{i}"]]
+    small = [c for i, c in enumerate(columns) if sizes[f"n{i}"] and sizes[f"d{i}"] * 1.1 <= SINGLE_BUFFER_DISTINCT]
+    if small:
+        row = df.agg(*[F.percentile(vals[c], probs).alias(f"q{i}") for i, c in enumerate(small)]).first()
+        for i, c in enumerate(small):
+            result[c] = dict(zip(probs, row[f"q{i}"]))
+    large = [c for c in present if c not in small]
+    if not large:
+        return result
+    result.update(_bracketed(df, large, probs, vals))
+    return result
+
+
+def _bracketed(df: DataFrame, columns: list[str], probs: list[float], vals: dict) -> dict:
+    """Exact quantiles of high-cardinality columns from a sketch bracket."""
     flat = [q for p in probs for q in _bracket_probs(p)]
     aggs = []
     for i, c in enumerate(columns):

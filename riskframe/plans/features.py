@@ -102,10 +102,10 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the feature definition on payments; write and return the long
     (TransactionId, feature, value) table.  The fitted state is saved too."""
     tx = _payments(spark, data_dir)
-    model = feat.fit_feature_definition(tx)
+    model, wide = feat.fit_and_transform(tx)
     out = job_dir(spark, "feature_matrix")
     model.write().overwrite().save(f"{out}/definition")
-    feat.long_features(feat.feature_table(model, tx)).write.mode("overwrite").parquet(f"{out}/features")
+    feat.long_features(wide).write.mode("overwrite").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
 

@@ -208,3 +208,17 @@ def test_four_row_feature_matrix(spark):
         got = [wide[str(i + 1)][name] for i in range(4)]
         assert got == pytest.approx(vals, abs=1e-6), name
     assert "CurrencyCode_UGX" not in wide["1"] and "CountryCode_256" not in wide["1"]
+
+
+def test_exact_quantiles_bracket_path(spark, monkeypatch):
+    from riskframe.operators import quantiles as q
+
+    monkeypatch.setattr(q, "SINGLE_BUFFER_DISTINCT", 10)
+    vals = [float((i * 7919) % 10007) / 7 for i in range(20001)] + [None]
+    df = one_col(spark, vals).repartition(5)
+    s = sorted(v for v in vals if v is not None)
+    got = q.exact_quantiles(df, ["x"], [0.25, 0.5, 0.9])
+    for p in (0.25, 0.5, 0.9):
+        pos = p * (len(s) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        assert got["x"][p] == pytest.approx(s[lo] + (pos - lo) * (s[hi] - s[lo]))
