@@ -23,23 +23,19 @@ def wall_clock(col) -> Column:
     """Parse event-time text to ``timestamp_ntz``; anything else gives null.
 
     Impossible dates (Feb 30, hour 24) and other layouts are null, not errors.
-    Fractions are kept to the microsecond (further digits are cut).
+    Fractions are kept to the microsecond (further digits are cut).  One
+    regular-expression match checks the layout; the fields then sit at fixed
+    positions and are cut out with ``substring``.
     """
     c = _c(col)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, WALL_CLOCK_PATTERN, i)
-
-    micros = F.rpad(F.substring(part(7), 2, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), micros).try_cast("decimal(8,6)")
-    stamp = F.try_make_timestamp_ntz(
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        seconds,
-    )
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
+
+    digits = F.when(F.substring(c, 20, 1) == F.lit("."), F.regexp_extract(c, r"^.{19}\.(\d+)", 1)).otherwise(F.lit(""))
+    micros = F.rpad(F.substring(digits, 1, 6), 6, "0")
+    seconds = F.concat(F.substring(c, 18, 2), F.lit("."), micros).try_cast("decimal(8,6)")
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     return F.when(c.rlike(WALL_CLOCK_PATTERN), stamp)
 
 

@@ -31,8 +31,9 @@ from riskframe.functions.numeric import clean_double
 # Relative rank error of the bracketing sketch; brackets cover about 6/ACCURACY
 # of a column's rows.
 BRACKET_ACCURACY = 20_000
-# Largest estimated distinct count for which one exact buffer is used.
-SINGLE_BUFFER_DISTINCT = 200_000
+# Largest (estimated) distinct count for which one exact buffer is used:
+# about 80 MB of boxed values and counts in the final task.
+SINGLE_BUFFER_DISTINCT = 1_000_000
 DEFAULT_APPROX_ACCURACY = 10_000
 
 
@@ -47,13 +48,18 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
     NaN counts as missing.  A column without values maps every ``p`` to None.
     """
     vals = {c: clean_double(F.col(f"`{c}`")) for c in columns}
-    sizes = df.agg(
-        *[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[F.approx_count_distinct(vals[c], 0.02).alias(f"d{i}") for i, c in enumerate(columns)],
-    ).first()
+    counts = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    n = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
     result: dict = {c: {p: None for p in probs} for c in columns}
-    present = [c for i, c in enumerate(columns) if sizes[f"n{i}"]]
-    small = [c for i, c in enumerate(columns) if sizes[f"n{i}"] and sizes[f"d{i}"] * 1.1 <= SINGLE_BUFFER_DISTINCT]
+    present = [c for c in columns if n[c]]
+    # A column with few rows cannot have many distinct values; only larger
+    # ones need a distinct-count estimate before choosing the method.
+    to_estimate = [c for c in present if n[c] > SINGLE_BUFFER_DISTINCT]
+    ndv = {c: n[c] for c in present}
+    if to_estimate:
+        row = df.agg(*[F.approx_count_distinct(vals[c], 0.02).alias(f"d{i}") for i, c in enumerate(to_estimate)]).first()
+        ndv.update({c: row[f"d{i}"] for i, c in enumerate(to_estimate)})
+    small = [c for c in present if ndv[c] * 1.1 <= SINGLE_BUFFER_DISTINCT or n[c] <= SINGLE_BUFFER_DISTINCT]
     if small:
         row = df.agg(*[F.percentile(vals[c], probs).alias(f"q{i}") for i, c in enumerate(small)]).first()
         for i, c in enumerate(small):
