@@ -163,3 +163,27 @@ def test_kmeans_does_not_depend_on_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     with pytest.raises(ValueError):
         kmeans_segments(df.limit(2))
+
+
+def test_train_logistic_job_is_the_exact_minimiser(spark, small_dir):
+    from riskframe.plans import training as tr
+    from riskframe.sources.tables import load
+
+    split = spl.stratified_split(spl.training_frame(load(spark, small_dir, "labeled_transactions")))
+    train = split.filter("split = 'train'").toPandas()
+    feats = spl.FEATURES
+    X = train[feats].to_numpy(dtype=float)
+    mean, std = X.mean(axis=0), X.std(axis=0)
+    std[std == 0] = 1.0
+    w = newton_logistic((X - mean) / std, train["is_high_risk"].to_numpy(dtype=float), 1.0)
+    got = {r.term: r for r in tr.train_logistic_job(spark, small_dir).collect()}
+    for i, f in enumerate(feats):
+        assert got[f].mean == pytest.approx(mean[i]) and got[f].scale == pytest.approx(std[i])
+        assert abs(got[f].coefficient - w[i]) <= max(1e-6, 1e-4 * abs(w[i]))
+    assert abs(got["intercept"].coefficient - w[-1]) <= max(1e-6, 1e-4 * abs(w[-1]))
+    scored = tr.score_batch_report(spark, small_dir).toPandas()
+    test = split.filter("split = 'test'").toPandas().set_index("TransactionId")
+    z = ((test[feats].to_numpy(dtype=float) - mean) / std) @ w[:-1] + w[-1]
+    expect = dict(zip(test.index, 1 / (1 + np.exp(-z))))
+    for tid, p in zip(scored["TransactionId"], scored["class_1_prob"]):
+        assert p == pytest.approx(expect[tid], abs=1e-6)
