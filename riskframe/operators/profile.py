@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 
 from riskframe.functions.numeric import clean_double
 from riskframe.operators.quantiles import approx_quantiles, exact_quantiles
+from riskframe.session import materialize
 
 QUARTILES = [0.25, 0.5, 0.75]
 DENSITY_POINTS = 200
-TOP_K_BUCKETS = 64
 
 
 def _q(c: str) -> Column:
@@ -339,20 +339,26 @@ def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def top_values(counts: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
+def top_values(counts: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     """Top ``k`` values per column by count, ties to the smaller value.
 
-    Ranked in two steps so that no column's values meet in one task: first
-    within (column, hash bucket of the value), keeping k per bucket, then
-    within the column over at most k x buckets survivors.
+    Each column is a sort-with-limit, which Spark runs as a per-partition
+    bounded top-k followed by a merge of at most k rows per partition, so no
+    column's values are ever gathered or fully sorted in one task.  The
+    counts are written once, partitioned by column, and each column's top-k
+    reads only its own partition.
     """
-    order = [F.desc("count"), F.asc("value")]
-    bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
-    first = counts.withColumn("_b", bucket).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("column_name", "_b").orderBy(*order))
-    ).filter(F.col("_r") <= k)
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
-    return ranked.filter(F.col("rank") <= k).select("column_name", F.col("rank").cast("int"), "value", "count")
+    counts = materialize(counts, "value_counts", partition_by=["column_name"])
+    parts = [
+        counts.filter(F.col("column_name") == F.lit(c)).orderBy(F.desc("count"), F.asc("value")).limit(k)
+        for c in columns
+    ]
+    top = parts[0]
+    for p in parts[1:]:
+        top = top.unionByName(p)
+    # At most k rows per column remain: numbering them is a tiny window.
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value")))
+    return top.select("column_name", rank.cast("int").alias("rank"), "value", "count")
 
 
 def fraud_rate_by_category(df: DataFrame, cols: list[str], flag: str = "FraudResult") -> DataFrame:

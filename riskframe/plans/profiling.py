@@ -59,7 +59,7 @@ def density_curve_report(spark, data_dir):
 def top_categories_report(spark, data_dir):
     """Ten most frequent values of each identifier and categorical column."""
     counts = prof.category_counts(_payments(spark, data_dir), IDENTIFIER_AND_CATEGORY_COLUMNS)
-    return prof.top_values(counts, 10)
+    return prof.top_values(counts, IDENTIFIER_AND_CATEGORY_COLUMNS, 10)
 
 
 def category_counts_report(spark, data_dir):
@@ -117,7 +117,7 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     miss = prof.missing_report(tx)
     hist = prof.histogram(tx, NUMERIC_COLUMNS)
     dens = prof.density_curve(tx, NUMERIC_COLUMNS)
-    top = prof.top_values(prof.category_counts(tx, IDENTIFIER_AND_CATEGORY_COLUMNS), 10)
+    top = prof.top_values(prof.category_counts(tx, IDENTIFIER_AND_CATEGORY_COLUMNS), IDENTIFIER_AND_CATEGORY_COLUMNS, 10)
     corr = prof.correlation_matrix(tx, NUMERIC_COLUMNS)
     box = prof.box_statistics(tx, NUMERIC_COLUMNS).unpivot(
         "column_name", ["q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outlier_count"], "item", "value"

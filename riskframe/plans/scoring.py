@@ -64,7 +64,8 @@ def risk_scores_report(spark, data_dir):
     """One high-risk probability per valid risk request, keyed by customer."""
     model = fit_risk_model(spark, data_dir)
     feats = risk_request_features_report(spark, data_dir)
-    return sc.risk_scores(model, feats.fillna(0.0, subset=["total_transaction_amount", "transaction_count"]))
+    history = ["total_transaction_amount", "avg_transaction_amount", "transaction_count"]
+    return sc.risk_scores(model, feats.fillna(0.0, subset=history))
 
 
 def latest_run_report(spark, data_dir):

@@ -44,7 +44,7 @@ def local_exists(path: str) -> bool:
     return is_local_path(path) and os.path.exists(path.removeprefix("file:"))
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", partition_by: list[str] | None = None):
     """Write ``df`` as Parquet below the shared folder and read it back.
 
     Cuts the lineage in one job (an RDD checkpoint would compute the plan
@@ -54,5 +54,9 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = job_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    out = spark.read.parquet(path)
+    return out.select(*df.columns) if partition_by else out

@@ -68,7 +68,7 @@ def risk_request_stream(requests: DataFrame, model: PipelineModel, stored: DataF
         checked = sc.validate_transactions(batch).persist()
         valid = checked.filter("valid")
         feats = sc.risk_request_features(valid, table)
-        feats = feats.fillna(0.0, subset=["total_transaction_amount", "transaction_count"])
+        feats = feats.fillna(0.0, subset=["total_transaction_amount", "avg_transaction_amount", "transaction_count"])
         write_batch(_as_json(sc.risk_scores(model, feats)), results, batch_id, fmt="text")
         checked.unpersist()
 

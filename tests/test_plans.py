@@ -37,6 +37,6 @@ def test_validation_stays_in_the_jvm(spark, small_dir):
     assert no_python(plan)
 
 
-def test_top_values_rank_in_buckets_first(spark, small_dir):
+def test_top_values_use_bounded_top_k(spark, small_dir):
     plan = plan_of(profiling.top_categories_report(spark, small_dir))
-    assert plan.count("Window") >= 2 and no_python(plan)
+    assert "TakeOrderedAndProject" in plan and no_python(plan)
