@@ -95,12 +95,24 @@ def score_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_latest(spark, runs, load(spark, data_dir, "predict_requests"))
 
 
+# Model inputs built from raw payments: amounts, wall-clock time parts and the
+# customer's amount aggregates.
+RETRAIN_FEATURES = [
+    "Amount", "Value", "transaction_hour", "transaction_day", "transaction_month", "transaction_year",
+    *cust.AGGREGATE_COLUMNS,
+]
+
+
 def retrain_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw payments: derive the proxy label, build the training frame,
-    tune and evaluate both families and record the runs."""
+    """From raw payments: derive the proxy label, build time and customer
+    features, tune and evaluate both families and record the runs."""
+    from riskframe.operators.features import TimeFeatures
     from riskframe.plans.labels import attach_labels, create_target
 
     tx = load(spark, data_dir, "payments")
     target = create_target(tx)
-    labeled = materialize(attach_labels(tx, target.labels))
-    return tr.train_models(tr.split_frame(labeled), job_dir(spark, "retrain"), forest_grid=tr.JOB_FOREST_GRID)
+    labeled = attach_labels(tx, target.labels)
+    enriched = materialize(cust.customer_features(TimeFeatures().transform(labeled)), "retrain_input")
+    split = tr.split_frame(enriched, RETRAIN_FEATURES)
+    return tr.train_models(split, job_dir(spark, "retrain"), forest_grid=tr.JOB_FOREST_GRID,
+                           features=RETRAIN_FEATURES)

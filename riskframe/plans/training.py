@@ -31,7 +31,7 @@ def _labeled(spark, data_dir) -> DataFrame:
 
 def split_frame(labeled: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Training frame with ``split`` and ``fold``, materialised once."""
-    return materialize(spl.stratified_split(spl.training_frame(labeled, features)))
+    return materialize(spl.stratified_split(spl.training_frame(labeled, features)), "split")
 
 
 def training_frame_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,16 +104,16 @@ def tune_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_family(train: DataFrame, family: str, candidates: int = 5, seed: int = 42,
-                forest_grid: dict | None = None):
+                forest_grid: dict | None = None, features: list[str] = FEATURES):
     """Random search: ``candidates`` settings by three-fold AUC, best refitted.
     Returns (best model, best params, [(params, mean_auc)])."""
     if family == "logistic_regression":
-        est = mdl.LogisticC(inputCols=FEATURES, labelCol=LABEL)
+        est = mdl.LogisticC(inputCols=features, labelCol=LABEL)
         picks = mdl.sample_candidates({"C": mdl.LOGISTIC_C_GRID}, candidates, seed)
         maps = mdl.logistic_param_maps(est, [p["C"] for p in picks])
         shown = [{"C": p["C"], "penalty": "l2", "solver": "lbfgs"} for p in picks]
     else:
-        est = mdl.forest_estimator(FEATURES, LABEL)
+        est = mdl.forest_estimator(features, LABEL)
         picks = mdl.sample_candidates(forest_grid or mdl.FOREST_GRID, candidates, seed)
         maps = mdl.forest_param_maps(est, picks)
         shown = picks
@@ -154,7 +154,8 @@ def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
 
 
 def train_models(
-    split: DataFrame, models_root: str, experiment_id: str = "1", forest_grid: dict | None = None
+    split: DataFrame, models_root: str, experiment_id: str = "1", forest_grid: dict | None = None,
+    features: list[str] = FEATURES,
 ) -> DataFrame:
     """Tune, evaluate and save each family; append one run record per family
     to ``<models_root>/runs`` and return the new records."""
@@ -165,7 +166,7 @@ def train_models(
     for fam in ("logistic_regression", "random_forest"):
         run_id = uuid.uuid4().hex
         start = dt.datetime.now()
-        model, best, _ = tune_family(train, fam, forest_grid=forest_grid)
+        model, best, _ = tune_family(train, fam, forest_grid=forest_grid, features=features)
         metrics = holdout_metrics(model, test)
         uri = f"{models_root}/models/{run_id}"
         model.write().overwrite().save(uri)
