@@ -34,14 +34,23 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, path: str, schema: T.StructType, null_value: str = ""
+) -> DataFrame:
     """Read CSV exports whose header names the columns, in any order.
 
     Every field is read as text and then converted with ``try_cast`` to the
     declared type, so a malformed number becomes null instead of failing the
-    job.  Declared columns missing from the header raise an error.
+    job.  Text is kept exactly (no trimming); ``null_value`` is the export's
+    marker for a missing value, so empty text can stay distinct from null.
+    Declared columns missing from the header raise an error.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = (
+        spark.read.option("header", True).option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null_value)
+        .csv(path)
+    )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"columns missing from the CSV header: {missing}")
