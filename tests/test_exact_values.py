@@ -222,3 +222,19 @@ def test_exact_quantiles_bracket_path(spark, monkeypatch):
         pos = p * (len(s) - 1)
         lo, hi = math.floor(pos), math.ceil(pos)
         assert got["x"][p] == pytest.approx(s[lo] + (pos - lo) * (s[hi] - s[lo]))
+
+
+def test_pipeline_form_matches_and_reloads(spark, tmp_dir):
+    from pyspark.ml import PipelineModel
+
+    tx = four_rows(spark)
+    staged = feat.fit_feature_definition(tx)
+    piped = feat.feature_pipeline().fit(tx)
+    piped.write().overwrite().save(f"{tmp_dir}/pipeline")
+    again = PipelineModel.load(f"{tmp_dir}/pipeline")
+    a = sorted(feat.feature_table(staged, tx).collect())
+    b = sorted(feat.feature_table(again, tx).collect())
+    assert feat.feature_names(staged) == feat.feature_names(again)
+    for x, y in zip(a, b):
+        assert x[0] == y[0]
+        assert [v for v in x[1:]] == pytest.approx([v for v in y[1:]], abs=1e-9)
