@@ -187,3 +187,30 @@ def test_train_logistic_job_is_the_exact_minimiser(spark, small_dir):
     expect = dict(zip(test.index, 1 / (1 + np.exp(-z))))
     for tid, p in zip(scored["TransactionId"], scored["class_1_prob"]):
         assert p == pytest.approx(expect[tid], abs=1e-6)
+
+
+def test_tune_logistic_matches_numpy_cross_validation(spark, small_dir):
+    from riskframe.plans import training as tr
+    from riskframe.sources.tables import load
+
+    split = spl.stratified_split(spl.training_frame(load(spark, small_dir, "labeled_transactions")))
+    train = split.filter("split = 'train'").toPandas()
+    feats = spl.FEATURES
+    got = {round(r.c, 12): r for r in tr.tune_logistic_job(spark, small_dir).collect()}
+    best = None
+    for c in mdl.LOGISTIC_C_GRID:
+        aucs = []
+        for f in range(3):
+            fit, held = train[train.fold != f], train[train.fold == f]
+            X = fit[feats].to_numpy(dtype=float)
+            mean, std = X.mean(axis=0), X.std(axis=0)
+            std[std == 0] = 1.0
+            w = newton_logistic((X - mean) / std, fit["is_high_risk"].to_numpy(dtype=float), c)
+            z = ((held[feats].to_numpy(dtype=float) - mean) / std) @ w[:-1] + w[-1]
+            aucs.append(brute_auc(list(held["is_high_risk"]), list(z)))
+        mean_auc = sum(aucs) / 3
+        row = got[round(c, 12)]
+        assert row.mean_auc == pytest.approx(mean_auc, abs=1e-6), c
+        best = (mean_auc, c) if best is None or mean_auc > best[0] + 1e-12 else best
+    assert sum(r.is_best for r in got.values()) == 1
+    assert got[round(best[1], 12)].is_best
