@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.customers import customer_aggregates
 from riskframe.plans.scoring import fit_risk_model, request_model
-from riskframe.session import job_dir
+from riskframe.functions.time import wall_clock
+from riskframe.session import job_dir, materialize
 from riskframe.sources.tables import load, stream_table
 from riskframe.streaming import aggregates as agg_stream
 from riskframe.streaming import enrich
@@ -22,7 +23,6 @@ from riskframe.streaming import requests as req_stream
 from riskframe.streaming.store import AggregateStore
 
 RFM_STREAM_SNAPSHOT = dt.datetime(2024, 2, 1)
-MERGE_BATCHES = 3
 
 
 def customer_aggregates_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,16 @@ def risk_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_aggregates_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver payments in batches (by hash of TransactionId) and merge each
-    into the aggregate store; re-delivering a batch id is a no-op."""
+    """Deliver payments in monthly batches (by the month of their event time;
+    rows without a readable time form one more batch) and merge each into the
+    aggregate store in turn; delivering a batch id again is a no-op."""
     store = AggregateStore(spark, f"{job_dir(spark, 'aggregate_store')}/store")
     tx = load(spark, data_dir, "payments")
-    part = F.pmod(F.xxhash64("TransactionId"), F.lit(MERGE_BATCHES))
-    for b in range(MERGE_BATCHES):
-        store.merge(tx.filter(part == b), f"batch-{b}")
-    store.merge(tx.filter(part == 0), "batch-0")
+    month = F.coalesce(F.date_format(wall_clock(F.col("TransactionStartTime")), "yyyy-MM"), F.lit("undated"))
+    batched = materialize(tx.withColumn("_batch", month), "payment_batches", partition_by=["_batch"])
+    batches = sorted(r[0] for r in batched.select("_batch").distinct().collect())
+    for b in batches:
+        store.merge(batched.filter(F.col("_batch") == b).drop("_batch"), b)
+    if batches:
+        store.merge(batched.filter(F.col("_batch") == batches[0]).drop("_batch"), batches[0])
     return store.read()

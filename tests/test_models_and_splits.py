@@ -214,3 +214,20 @@ def test_tune_logistic_matches_numpy_cross_validation(spark, small_dir):
         best = (mean_auc, c) if best is None or mean_auc > best[0] + 1e-12 else best
     assert sum(r.is_best for r in got.values()) == 1
     assert got[round(best[1], 12)].is_best
+
+
+def test_holdout_metric_jobs_match_their_definitions(spark, small_dir):
+    from riskframe.plans import training as tr
+
+    scored = tr.score_batch_report(spark, small_dir).toPandas()
+    y, p = scored["is_high_risk"].to_numpy(), scored["predicted_class"].to_numpy()
+    tp, fp = int(((y == 1) & (p == 1)).sum()), int(((y == 0) & (p == 1)).sum())
+    tn, fn = int(((y == 0) & (p == 0)).sum()), int(((y == 1) & (p == 0)).sum())
+    m = tr.classification_metrics_report(spark, small_dir).first()
+    assert (m.tp, m.fp, m.tn, m.fn) == (tp, fp, tn, fn)
+    assert m.accuracy == pytest.approx((tp + tn) / len(y))
+    assert m.precision == (tp / (tp + fp) if tp + fp else 0.0)
+    assert m.recall == pytest.approx(tp / (tp + fn) if tp + fn else 0.0)
+    auc = tr.roc_auc_report(spark, small_dir).first()
+    assert (auc.positives, auc.negatives) == (int((y == 1).sum()), int((y == 0).sum()))
+    assert auc.roc_auc == pytest.approx(brute_auc(list(y), list(scored["class_1_prob"])), abs=1e-9)
