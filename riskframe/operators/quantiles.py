@@ -7,8 +7,9 @@ column (with its count) in one buffer.  ``exact_quantiles`` therefore first
 counts each column's values and estimates its distinct values, then:
 
 * columns with at most ``SINGLE_BUFFER_DISTINCT`` distinct values (codes,
-  flags, amounts in whole units) use ``percentile`` directly: its buffer is
-  bounded by that size check, not by the row count;
+  flags, amounts in whole units) are counted per value first and then use
+  the frequency-weighted ``percentile``: its buffer is bounded by that size
+  check, not by the row count;
 * other columns take two more passes: one aggregate gives approximate
   quantiles at ``p - d`` and ``p + d``, a bracket guaranteed to contain the
   exact order statistics needed for ``p``; one scan counts the values below
@@ -61,9 +62,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
         ndv.update({c: row[f"d{i}"] for i, c in enumerate(to_estimate)})
     small = [c for c in present if ndv[c] * 1.1 <= SINGLE_BUFFER_DISTINCT or n[c] <= SINGLE_BUFFER_DISTINCT]
     if small:
-        row = df.agg(*[F.percentile(vals[c], probs).alias(f"q{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            result[c] = dict(zip(probs, row[f"q{i}"]))
+        result.update(_counted(df, small, probs, vals))
     large = [c for c in present if c not in small]
     if not large:
         return result
@@ -71,6 +70,25 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
     return result
 
 
+def _counted(df: DataFrame, columns: list[str], probs: list[float], vals: dict) -> dict:
+    """Exact quantiles of low-cardinality columns.
+
+    Values are first counted per (column, value) in a distributed
+    aggregate; the frequency-weighted ``percentile`` then merges, per
+    column, partial buffers whose sizes add up to the column's distinct
+    count (not to partitions x distinct values).
+    """
+    structs = [F.struct(F.lit(i).alias("g"), vals[c].alias("v")) for i, c in enumerate(columns)]
+    counted = (
+        df.select(F.inline(F.array(*structs)))
+        .filter(F.col("v").isNotNull())
+        .groupBy("g", "v")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    rows = counted.groupBy("g").agg(F.percentile("v", probs, F.col("cnt")).alias("q")).collect()
+    return {columns[r["g"]]: dict(zip(probs, r["q"])) for r in rows}
+
+
 def _bracketed(df: DataFrame, columns: list[str], probs: list[float], vals: dict) -> dict:
     """Exact quantiles of high-cardinality columns from a sketch bracket."""
     flat = [q for p in probs for q in _bracket_probs(p)]
