@@ -76,14 +76,17 @@ def forest_estimator(
     needs to be split) maps to ``minInstancesPerNode = ceil(m / 2)``, since
     Spark's minimum applies to each child instead; unlimited depth maps to 30.
     Approximates scikit-learn's forest: compare quality, not trees."""
-    return _ForestC(
+    return RandomForest(
         inputCols=cols, labelCol=label, numTrees=n_estimators,
         maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
         minInstancesPerNode=max(1, -(-min_samples_split // 2)), seed=seed,
     )
 
 
-class _ForestC(Estimator, HasInputCols, HasLabelCol, HasSeed, _Persist):
+class RandomForest(Estimator, HasInputCols, HasLabelCol, HasSeed, _Persist):
+    """Spark ML random forest on assembled raw features; returns a
+    ``PipelineModel`` (assembler, forest)."""
+
     numTrees = Param(Params._dummy(), "numTrees", "trees", TypeConverters.toInt)
     maxDepth = Param(Params._dummy(), "maxDepth", "depth", TypeConverters.toInt)
     minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "rows per child", TypeConverters.toInt)
@@ -158,7 +161,7 @@ def logistic_param_maps(est: LogisticC, cs: list[float]) -> list[dict]:
     return ParamGridBuilder().addGrid(est.C, cs).build()
 
 
-def forest_param_maps(est: _ForestC, candidates: list[dict]) -> list[dict]:
+def forest_param_maps(est: RandomForest, candidates: list[dict]) -> list[dict]:
     maps = []
     for c in candidates:
         depth = c.get("max_depth")
