@@ -145,6 +145,28 @@ def create_risk_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/customers")
 
 
+def fraud_rate_by_segment(tx: DataFrame, labels: DataFrame) -> DataFrame:
+    """Confirmed-fraud rate of payments per customer segment and proxy label
+    (rows without a segment form their own null group), relating the proxy
+    label to the only observed outcome."""
+    seg_of = labels.select("CustomerId", "cluster", "is_high_risk")
+    rows = lookup_join(
+        tx.select("TransactionId", "CustomerId", "FraudResult"), seg_of, "CustomerId",
+        key_rows=labels.select("CustomerId", "_rows"), spread_by=["TransactionId"],
+    )
+    return rows.groupBy("cluster", "is_high_risk").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count(F.when(F.col("FraudResult") == 1, 1)).alias("fraud"),
+        (F.count(F.when(F.col("FraudResult") == 1, 1)) / F.count(F.lit(1))).alias("fraud_rate"),
+    )
+
+
+def fraud_rate_by_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate of payments per RFM segment and proxy label."""
+    tx = _payments(spark, data_dir)
+    return fraud_rate_by_segment(tx, create_target(tx).labels)
+
+
 def label_consistency(labeled: DataFrame) -> DataFrame:
     """Per label value (null included): rows, distinct customers, and the
     number of customers in the whole table carrying two or more labels."""

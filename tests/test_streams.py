@@ -117,3 +117,23 @@ def test_store_is_split_independent_and_idempotent(spark, small_dir, tmp_dir):
     last = rfm_ops.with_event_time(tx).filter(F.col("CustomerId").isNotNull()).groupBy("CustomerId").agg(
         F.max("event_time").alias("last_event_time")).toPandas()
     assert not mismatches(got.select("CustomerId", "last_event_time"), last)
+
+
+def test_risk_request_stream_equals_batch(spark, small_dir, tmp_dir):
+    reqs = load(spark, small_dir, "risk_requests")
+    deliver(split_into_files(reqs, f"{tmp_dir}/src", 3), f"{tmp_dir}/incoming")
+    stored = cust.customer_aggregates(load(spark, small_dir, "payments"))
+    from riskframe.operators.models import LogisticC
+
+    cols = sc.RISK_NUMERIC
+    train = spark.createDataFrame(
+        [tuple(float((i * (j + 3)) % 17) for j in range(len(cols))) + (int(i % 4 == 0),) for i in range(120)],
+        ", ".join(f"{c} double" for c in cols) + ", is_high_risk int")
+    model = LogisticC(inputCols=cols).fit(train)
+    stream = read_stream(spark, f"{tmp_dir}/incoming", REQUESTS, max_files_per_trigger=1)
+    req_stream.risk_request_stream(stream, model, stored, f"{tmp_dir}/res", f"{tmp_dir}/ckpt")
+    got = req_stream.read_json_results(spark, f"{tmp_dir}/res", req_stream.RISK_SCHEMA)
+    feats = sc.risk_request_features(sc.valid_only(sc.validate_transactions(reqs)), stored)
+    feats = feats.fillna(0.0, subset=["total_transaction_amount", "avg_transaction_amount", "transaction_count"])
+    want = sc.risk_scores(model, feats).toPandas()
+    assert not mismatches(got, want)
