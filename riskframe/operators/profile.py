@@ -75,7 +75,7 @@ def missing_report(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"m{i}").alias("missing_count"),
-            (F.col(f"m{i}") * F.lit(100.0) / F.col("__n")).alias("missing_pct"),
+            F.try_divide(F.col(f"m{i}") * F.lit(100.0), F.col("__n")).alias("missing_pct"),
         )
         for i, c in enumerate(cols)
     ]
