@@ -1,9 +1,9 @@
 -- Valid risk requests with their customer's amount aggregates over payments.
 WITH v AS (
-WITH j AS (SELECT request_id, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body FROM risk_requests),
-b AS (SELECT request_id, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS body,
+WITH j AS (SELECT request_id, body AS raw_body, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body FROM risk_requests),
+b AS (SELECT request_id, raw_body, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS body,
              coalesce(json_type(body) = 'OBJECT', false) AS is_obj FROM j),
-t AS (SELECT request_id, is_obj,
+t AS (SELECT request_id, raw_body, is_obj,
            CASE WHEN is_obj THEN CASE WHEN json_type(body, '$.CustomerId') = 'VARCHAR' THEN json_extract_string(body, '$.CustomerId') END END AS CustomerId,
            CASE WHEN is_obj THEN CASE WHEN isfinite((CASE WHEN json_type(body, '$.Amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(body, '$.Amount') AS DOUBLE) WHEN json_type(body, '$.Amount') = 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(body, '$.Amount'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(trim(json_extract_string(body, '$.Amount')) AS DOUBLE) END END)) THEN (CASE WHEN json_type(body, '$.Amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(body, '$.Amount') AS DOUBLE) WHEN json_type(body, '$.Amount') = 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(body, '$.Amount'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(trim(json_extract_string(body, '$.Amount')) AS DOUBLE) END END) END END AS Amount,
            CASE WHEN is_obj THEN CASE WHEN isfinite((CASE WHEN json_type(body, '$.Value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(body, '$.Value') AS DOUBLE) WHEN json_type(body, '$.Value') = 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(body, '$.Value'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(trim(json_extract_string(body, '$.Value')) AS DOUBLE) END END)) THEN (CASE WHEN json_type(body, '$.Value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(body, '$.Value') AS DOUBLE) WHEN json_type(body, '$.Value') = 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(body, '$.Value'), '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(trim(json_extract_string(body, '$.Value')) AS DOUBLE) END END) END END AS Value,
