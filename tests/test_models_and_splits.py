@@ -231,3 +231,16 @@ def test_holdout_metric_jobs_match_their_definitions(spark, small_dir):
     auc = tr.roc_auc_report(spark, small_dir).first()
     assert (auc.positives, auc.negatives) == (int((y == 1).sum()), int((y == 0).sum()))
     assert auc.roc_auc == pytest.approx(brute_auc(list(y), list(scored["class_1_prob"])), abs=1e-9)
+
+
+def test_customer_features_with_split_hot_customers(spark, odd_dir):
+    from riskframe.operators import customers as cust
+    from riskframe.sources.tables import load
+
+    tx = load(spark, odd_dir, "payments")
+    aggs = cust.customer_aggregates(tx, keep_rows=True)
+    plain = cust.attach_customer_aggregates(tx, aggs)
+    salted = cust.attach_customer_aggregates(tx, aggs, rows_per_split=50)
+    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+    cols = ["TransactionId", "CustomerId", *cust.AGGREGATE_COLUMNS]
+    assert sorted(plain.select(*cols).collect()) == sorted(salted.select(*cols).collect())
