@@ -131,21 +131,27 @@ def stratified_split(
 
 
 def stratified_group_split(
-    df: DataFrame, group: str = "CustomerId", label: str = "is_high_risk", fraction: float = 0.2, seed: int = 42
+    df: DataFrame, group: str = "CustomerId", label: str = "is_high_risk", fraction: float = 0.2, seed: int = 42,
+    folds: int = 3,
 ) -> DataFrame:
     """Split whole groups (customers): a group's class is its largest label;
-    groups are ordered by hash within class and the first share is test."""
+    groups are ordered by hash within class and the first share is test.
+    Train groups also get a ``fold`` (their position among the class's train
+    groups modulo ``folds``), so cross-validation keeps customers whole too."""
     rows = df.filter(F.col(group).isNotNull())
     groups = rows.groupBy(group).agg(F.max(label).alias("_class"), F.count(F.lit(1)).alias("_rows"))
     keyed = groups.withColumn("_h", order_hash(F.col(group), seed)).withColumn("_cnt", F.lit(1).cast("bigint"))
     starts = hash_positions(keyed.select("_class", "_h", "_cnt", group, "_rows"), "_class")
     sizes = keyed.groupBy("_class").agg(F.count(F.lit(1)).alias("_size"))
     quota = F.broadcast(_quota_table(sizes, "_class", fraction))
-    decided = starts.join(quota, "_class").withColumn(
-        "split", F.when(F.col("_start") < F.col("_quota"), F.lit("test")).otherwise(F.lit("train"))
+    is_test = F.col("_start") < F.col("_quota")
+    decided = starts.join(quota, "_class").select(
+        group, "_rows",
+        F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        F.when(~is_test, F.pmod(F.col("_start") - F.col("_quota"), F.lit(folds))).cast("int").alias("fold"),
     )
     return lookup_join(
-        rows, decided.select(group, "split"), group,
+        rows, decided.select(group, "split", "fold"), group,
         key_rows=decided.select(group, "_rows"), spread_by=["TransactionId"],
     )
 

@@ -29,8 +29,16 @@ def _labeled(spark, data_dir) -> DataFrame:
     return load(spark, data_dir, "labeled_transactions")
 
 
-def split_frame(labeled: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Training frame with ``split`` and ``fold``, materialised once."""
+def split_frame(labeled: DataFrame, features: list[str] = FEATURES, group_col: str | None = None) -> DataFrame:
+    """Training frame with ``split`` and ``fold``, materialised once.
+
+    By default rows are split; with ``group_col`` (e.g. ``CustomerId``) whole
+    groups are, so no customer's rows sit on both sides of the holdout or of
+    a fold (the proxy label is per customer).
+    """
+    if group_col:
+        frame = spl.training_frame(labeled, features, keep=[group_col])
+        return materialize(spl.stratified_group_split(frame, group=group_col), "split")
     return materialize(spl.stratified_split(spl.training_frame(labeled, features)), "split")
 
 

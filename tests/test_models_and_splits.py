@@ -244,3 +244,17 @@ def test_customer_features_with_split_hot_customers(spark, odd_dir):
     assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
     cols = ["TransactionId", "CustomerId", *cust.AGGREGATE_COLUMNS]
     assert sorted(plain.select(*cols).collect()) == sorted(salted.select(*cols).collect())
+
+
+def test_group_split_folds_keep_customers_whole(spark):
+    rows = [(f"T{i}", f"C{i % 53}", int(i % 53 < 9), float(i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "TransactionId string, CustomerId string, is_high_risk int, a double")
+    out = spl.stratified_group_split(df).collect()
+    folds = {}
+    for r in out:
+        if r.split == "train":
+            folds.setdefault(r.CustomerId, set()).add(r.fold)
+        else:
+            assert r.fold is None
+    assert folds and all(len(f) == 1 for f in folds.values())
+    assert {f for s in folds.values() for f in s} <= {0, 1, 2}
