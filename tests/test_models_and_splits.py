@@ -258,3 +258,24 @@ def test_group_split_folds_keep_customers_whole(spark):
             assert r.fold is None
     assert folds and all(len(f) == 1 for f in folds.values())
     assert {f for s in folds.values() for f in s} <= {0, 1, 2}
+
+
+def test_train_models_records_runs_and_reloadable_models(spark, small_dir, tmp_dir):
+    from pyspark.ml import PipelineModel
+
+    from riskframe.operators import scoring as sc
+    from riskframe.plans import training as tr
+    from riskframe.sources.tables import load
+
+    split = tr.split_frame(load(spark, small_dir, "labeled_transactions"), group_col="CustomerId")
+    grid = {"n_estimators": [5], "max_depth": [3], "min_samples_split": [2]}
+    runs = tr.train_models(split, tmp_dir, forest_grid=grid)
+    again = spark.read.parquet(f"{tmp_dir}/runs")
+    assert again.count() == 2 and {r.run_name for r in again.collect()} == {"logistic_regression", "random_forest"}
+    newest = sc.require_latest_run(again, "1")
+    model = PipelineModel.load(newest.model_uri)
+    test = split.filter("split = 'test'")
+    assert mdl.with_probabilities(model, test).count() == test.count()
+    assert all(0.0 <= r.roc_auc <= 1.0 for r in runs.collect())
+    with pytest.raises(RuntimeError, match="experiment 9"):
+        sc.require_latest_run(again, "9")
