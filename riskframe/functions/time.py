@@ -58,3 +58,14 @@ def whole_days_between(earlier, later) -> Column:
     """
     micros = F.timestamp_diff("MICROSECOND", _c(earlier), _c(later))
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+
+
+def wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or its text).
+
+    Built from text, so the wall clock is kept whatever the session or the
+    Python process time zone (a ``datetime`` literal would pass through an
+    instant and shift by the zone offset).
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
-from riskframe.functions.time import wall_clock, whole_days_between
+from riskframe.functions.time import wall_clock, wall_clock_literal, whole_days_between
 
 
 def with_event_time(tx: DataFrame, time_col: str = "TransactionStartTime") -> DataFrame:
@@ -47,7 +47,7 @@ def rfm(
     if before_snapshot_only:
         if snapshot is None:
             raise ValueError("before_snapshot_only needs an explicit snapshot")
-        t = t.filter(F.col("event_time") < F.lit(snapshot).cast("timestamp_ntz"))
+        t = t.filter(F.col("event_time") < wall_clock_literal(snapshot))
     amount = clean_double(F.col("Amount"))
     aggs = [
         F.max("event_time").alias("last_seen"),
@@ -62,7 +62,7 @@ def rfm(
         per_customer = per_customer.crossJoin(snap)
         snap_col = F.col("snapshot")
     else:
-        snap_col = F.lit(snapshot).cast("timestamp_ntz")
+        snap_col = wall_clock_literal(snapshot)
     extra = ["_rows"] if keep_rows else []
     return per_customer.select(
         "CustomerId",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
-from riskframe.functions.time import wall_clock, whole_days_between
+from riskframe.functions.time import wall_clock, wall_clock_literal, whole_days_between
 from riskframe.operators.customers import AGGREGATE_COLUMNS
 from riskframe.streaming.sinks import latest_per_key, run_available, write_batch
 
@@ -44,7 +44,7 @@ def rfm_updates(payments: DataFrame, snapshot: dt.datetime) -> DataFrame:
     )
     return agg.select(
         "CustomerId",
-        whole_days_between(F.col("last_seen"), F.lit(snapshot).cast("timestamp_ntz")).alias("recency"),
+        whole_days_between(F.col("last_seen"), wall_clock_literal(snapshot)).alias("recency"),
         "frequency",
         "monetary",
     )

@@ -238,3 +238,16 @@ def test_pipeline_form_matches_and_reloads(spark, tmp_dir):
     for x, y in zip(a, b):
         assert x[0] == y[0]
         assert [v for v in x[1:]] == pytest.approx([v for v in y[1:]], abs=1e-9)
+
+
+def test_given_snapshot_does_not_depend_on_session_zone(spark):
+    df = payments(spark, [{"CustomerId": "C", "Amount": 1.0, "TransactionStartTime": "2024-01-14 12:00:00"}])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert rfm_ops.rfm(df, snapshot=dt.datetime(2024, 1, 15)).first().recency == 0
+            early = rfm_ops.rfm(df, snapshot=dt.datetime(2024, 1, 14, 12, 30), before_snapshot_only=True)
+            assert early.count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
