@@ -81,25 +81,25 @@ class AggregateStore:
                 best = v if best is None or v > best else best
         return best
 
-    def applied_batches(self) -> set:
-        v = self.current_version()
+    def applied_batches(self, version: int | None = None) -> set:
+        v = self.current_version() if version is None else version
         if v is None:
             return set()
         return {r[0] for r in self.spark.read.parquet(f"{self._version_dir(v)}/applied").collect()}
 
-    def state(self) -> DataFrame | None:
-        v = self.current_version()
+    def state(self, version: int | None = None) -> DataFrame | None:
+        v = self.current_version() if version is None else version
         return None if v is None else self.spark.read.parquet(f"{self._version_dir(v)}/state")
 
     def merge(self, payments: DataFrame, batch_id: str) -> bool:
         """Merge one batch; returns False when ``batch_id`` was already applied."""
-        applied = self.applied_batches()
+        v = self.current_version()
+        applied = self.applied_batches(v) if v is not None else set()
         if batch_id in applied:
             return False
-        v = self.current_version()
         new = 0 if v is None else v + 1
         stats = batch_statistics(payments)
-        current = self.state()
+        current = self.state(v) if v is not None else None
         merged = stats if current is None else combine(current, stats)
         target = self._version_dir(new)
         merged.select(*STATE).write.mode("overwrite").parquet(f"{target}/state")
