@@ -34,6 +34,7 @@ def rfm(
     snapshot: dt.datetime | None = None,
     before_snapshot_only: bool = False,
     keep_rows: bool = False,
+    amount_stats: bool = False,
 ) -> DataFrame:
     """Recency (whole days), frequency and monetary value per customer.
 
@@ -42,6 +43,9 @@ def rfm(
     one-row aggregate joined by broadcast.  Later transactions are not
     excluded unless ``before_snapshot_only``, so recency can be negative.
     Frequency counts non-null amounts; monetary sums them (0 if none).
+    ``amount_stats`` adds the mean and sample deviation of those amounts
+    from the same aggregate (frequency and monetary already are the count
+    and total), so a customer report needs no second pass.
     """
     t = with_event_time(tx)
     if before_snapshot_only:
@@ -54,8 +58,14 @@ def rfm(
         F.count(amount).alias("frequency"),
         F.coalesce(F.sum(amount), F.lit(0.0)).alias("monetary"),
     ]
+    extra = []
+    if amount_stats:
+        aggs.append(F.avg(amount).alias("avg_transaction_amount"))
+        aggs.append(F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias("std_transaction_amount"))
+        extra += ["avg_transaction_amount", "std_transaction_amount"]
     if keep_rows:
         aggs.append(F.count(F.lit(1)).alias("_rows"))
+        extra.append("_rows")
     per_customer = t.filter(F.col("CustomerId").isNotNull()).groupBy("CustomerId").agg(*aggs)
     if snapshot is None:
         snap = F.broadcast(snapshot_date(t).select("snapshot"))
@@ -63,7 +73,6 @@ def rfm(
         snap_col = F.col("snapshot")
     else:
         snap_col = wall_clock_literal(snapshot)
-    extra = ["_rows"] if keep_rows else []
     return per_customer.select(
         "CustomerId",
         whole_days_between(F.col("last_seen"), snap_col).alias("recency"),

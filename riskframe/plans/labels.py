@@ -25,7 +25,7 @@ RFM_COLUMNS = ["CustomerId", "recency", "frequency", "monetary"]
 
 @dataclasses.dataclass
 class RiskTarget:
-    rfm: DataFrame          # CustomerId, recency, frequency, monetary, _rows
+    rfm: DataFrame          # CustomerId, recency, frequency, monetary, amount mean and deviation, _rows
     scaled: DataFrame       # + recency_z, frequency_z, monetary_z (clustered customers)
     segments: DataFrame     # CustomerId, cluster
     profile: DataFrame      # per cluster means and high_risk flag
@@ -41,7 +41,7 @@ def create_target(
     The scaled customer table is checkpointed (to ``spark.checkpoint.dir``)
     before the k-means rounds read it repeatedly.
     """
-    r = rfm_ops.rfm(tx, snapshot=snapshot, keep_rows=True)
+    r = rfm_ops.rfm(tx, snapshot=snapshot, keep_rows=True, amount_stats=True)
     r = materialize(r)
     scaled = materialize(rfm_ops.rfm_scaled(r))
     if use_mllib:
@@ -190,12 +190,9 @@ def label_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_risk_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: amount aggregates, RFM, segment and label."""
-    from riskframe.operators.customers import customer_aggregates
-
-    tx = _payments(spark, data_dir)
-    t = create_target(tx)
-    aggs = customer_aggregates(tx)
-    return aggs.join(t.labels.drop("_rows"), "CustomerId").select(
-        "CustomerId", "total_transaction_amount", "avg_transaction_amount", "transaction_count",
-        "std_transaction_amount", "recency", "frequency", "monetary", "cluster", "is_high_risk",
+    t = create_target(_payments(spark, data_dir))
+    return t.labels.select(
+        "CustomerId", F.col("monetary").alias("total_transaction_amount"), "avg_transaction_amount",
+        F.col("frequency").alias("transaction_count"), "std_transaction_amount", "recency", "frequency",
+        "monetary", "cluster", "is_high_risk",
     )
