@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.curriculum import curriculum
 from riskframe.llm.hilbert import hilbert_shards
+from riskframe.llm.lines import drop_repeated_lines
 from riskframe.llm.measures import count_words, text_measures
+from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.packing import pack, token_pieces
+from riskframe.llm.pivots import near_vectors
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
@@ -52,13 +55,22 @@ def quality_votes_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *[c for c in judged.columns if c.startswith("vote_")])
 
 
+def _held_out(key: str) -> Column:
+    """A fifth of the documents, whose labels no fit sees."""
+    return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document labels that models may learn from."""
+    return load(spark, data_dir, "labels").where(~_held_out("doc_id"))
+
+
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of the fit."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
-    labels = load(spark, data_dir, "labels").where(~held_out)
-    return score_toxicity(docs, "text", fit_toxicity(docs, labels, "doc_id", "text", "toxic")).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+    weights = fit_toxicity(docs, training_labels(spark, data_dir), "doc_id", "text", "toxic")
+    return score_toxicity(docs, "text", weights).select(
+        "doc_id", _held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
 
 
@@ -70,3 +82,20 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
     return count_tokens(load(spark, data_dir, "documents").select("doc_id", "text"), "text")
+
+
+def near_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% or more of their five-word shingles."""
+    return near_duplicates(load(spark, data_dir, "documents").select("doc_id", "text"), "doc_id", "text", 85)
+
+
+def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, and how many repeat a line kept elsewhere."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, "doc_id", "text").select(
+        "doc_id", "n_lines", "n_links", "n_removed", F.octet_length("text").alias("bytes_left"))
+
+
+def near_vectors_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that point the same way (cosine of 0.95 or more)."""
+    return near_vectors(load(spark, data_dir, "embeddings"), "vec_id", "embedding")

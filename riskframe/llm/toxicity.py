@@ -69,14 +69,14 @@ def fit_toxicity(
     return _fit([r[0] for r in rows], np.array([r[1] for r in rows], float), rounds, least)
 
 
-def score_toxicity(df: DataFrame, text: str, weights: dict[str, float]) -> DataFrame:
-    """Replace ``text`` by ``score`` (0 to 1) and the sentences found toxic.
+def score_toxicity(df: DataFrame, text: str, weights: dict[str, float], keep_text: bool = False) -> DataFrame:
+    """Add ``score`` (0 to 1) and the sentences found toxic; ``text`` goes unless kept.
 
     ``toxic_spans`` lists (start, end, score) of each sentence that scores 0.5 or more,
     in characters.  Null and empty texts get the score of one empty sentence.
     """
     df = df.drop(*[c for c in ("score", "toxic_spans") if c != text])
-    keep = [f for f in df.schema if f.name != text]
+    keep = [f for f in df.schema if keep_text or f.name != text]
     bias, words = weights[""], {w: x for w, x in weights.items() if w}
     quiet = float(np.log1p(np.exp(bias)))
     known = words.keys()
@@ -96,7 +96,7 @@ def score_toxicity(df: DataFrame, text: str, weights: dict[str, float]) -> DataF
 
     def scored(frames):
         for frame in frames:
-            found = [judge(t) for t in frame.pop(text)]
+            found = [judge(t) for t in (frame[text] if keep_text else frame.pop(text))]
             yield frame.assign(score=[f[0] for f in found], toxic_spans=[f[1] for f in found])
 
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("score", T.DoubleType())])
