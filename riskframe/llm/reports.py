@@ -12,6 +12,7 @@ from riskframe.llm.measures import count_words, text_measures
 from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.packing import pack, token_pieces
 from riskframe.llm.pivots import near_vectors
+from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
@@ -99,3 +100,9 @@ def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings that point the same way (cosine of 0.95 or more)."""
     return near_vectors(load(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), "text").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
