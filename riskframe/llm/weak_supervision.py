@@ -67,9 +67,9 @@ def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 25, prior: float
         if not sums["n"]:
             break
         n, g = sums["n"], sums["good"]
-        new = math.log((g + 1) / (n - g + 1))
-        weights = {r: {v: math.log((sums[f"{r}{v}good"] + 1) / (g + 3)) - math.log(
-            (max(sums[f"{r}{v}n"] - sums[f"{r}{v}good"], 0) + 1) / (n - g + 3)) for v in VOTES} for r in rules}
+        new = math.log((g + 0.1) / (n - g + 0.1))
+        weights = {r: {v: math.log((sums[f"{r}{v}good"] + 0.1) / (g + 0.3)) - math.log(
+            (max(sums[f"{r}{v}n"] - sums[f"{r}{v}good"], 0) + 0.1) / (n - g + 0.3)) for v in VOTES} for r in rules}
         if abs(new - odds) < 1e-4:
             break
         odds = new
