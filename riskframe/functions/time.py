@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # YYYY-MM-DD, then T or a blank, then HH:MM:SS, an optional fraction and an
 # optional Z or +hh:mm / -hh:mm suffix.
-WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _c(col) -> Column:

@@ -82,7 +82,10 @@ def validate(df: DataFrame, fields: list[tuple[str, str]], body: str = "body", k
     Built as stacked projections (parse once, extract each field once, then
     type and check), so the body is parsed a single time per row.
     """
-    parsed = df.select(*keep, F.try_parse_json(F.col(body)).alias("_v"))
+    # The parser stops after the first value.  Text behind it breaks one of these two
+    # wrappings at least, so a body that is more than one object has no value here.
+    alone = [F.try_parse_json(F.concat(F.lit(a), F.col(body), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"b":', "}"))]
+    parsed = df.select(*keep, F.when(alone[0] & alone[1], F.try_parse_json(F.col(body))).alias("_v"))
     obj = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     extracted = parsed.select(
         *keep, obj.alias("_obj"), *[c for i, (name, _) in enumerate(fields) for c in _parts(F.col("_v"), i, name)]

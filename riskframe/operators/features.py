@@ -17,7 +17,7 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,11 +187,21 @@ def _sort_key(kind: T.DataType):
     return lambda v: (v.encode("utf-8"),)  # byte order of UTF-8 = code-point order
 
 
-def mode_of(pairs: list[tuple[str, int]], key) -> str | None:
-    """Most frequent value; ties go to the smallest."""
-    if not pairs:
-        return None
-    return min(pairs, key=lambda p: (-p[1], key(p[0])))[0]
+def modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
+    """The most frequent value of each column, as text; ties go to the smallest.
+
+    One row per column reaches the driver, however many values a column has.
+    """
+    def entry(c: str) -> Column:
+        number = isinstance(df.schema[c].dataType, T.NumericType)
+        return F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"),
+                        (F.col(c) if number else F.lit(None)).cast("double").alias("number"))
+
+    stacked = df.select(F.inline(F.array(*map(entry, cols)))).filter(F.col("value").isNotNull())
+    counts = stacked.groupBy("name", "value", "number").agg(F.count(F.lit(1)).alias("n"))
+    first = counts.groupBy("name").agg(F.min(F.struct(-F.col("n"), "number", "value")).alias("first"))
+    found = {r["name"]: r["first"]["value"] for r in first.collect()}
+    return {c: found.get(c) for c in cols}
 
 
 class ModeImputer(Estimator, HasInputCols, _Persist):
@@ -204,9 +214,7 @@ class ModeImputer(Estimator, HasInputCols, _Persist):
 
     def _fit(self, df: DataFrame) -> "ModeImputerModel":
         cols = self.getInputCols()
-        counts = value_counts(df, cols)
-        fills = {c: mode_of(counts[c], _sort_key(df.schema[c].dataType)) for c in cols}
-        return ModeImputerModel(inputCols=cols, fillsJson=json.dumps(fills))
+        return ModeImputerModel(inputCols=cols, fillsJson=json.dumps(modes(df, cols)))
 
 
 class ModeImputerModel(Model, HasInputCols, _Persist):
@@ -275,7 +283,7 @@ class DropFirstOneHotModel(Model, HasInputCols, _Persist):
             if kept:
                 text = F.col(c).cast("string")
                 parts.append(F.when(text.isin(kept), F.concat(F.lit(f"{c}_"), text)))
-        return F.filter(F.array(*parts), lambda x: x.isNotNull()) if parts else F.array()
+        return F.filter(F.array(*parts), lambda x: x.isNotNull()) if parts else F.array().cast("array<string>")
 
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = {}

@@ -96,14 +96,16 @@ def positions(df: DataFrame, class_col: str, key_col: str, seed: int = 42) -> tu
     keys = rows.groupBy(class_col, "_h").agg(F.count(F.lit(1)).alias("_cnt"))
     starts = hash_positions(keys, class_col)
     sizes = keys.groupBy(class_col).agg(F.sum("_cnt").alias("_size"))
+    # A key may carry both classes, so rows meet their class's start only.
+    place = F.concat_ws("|", "_h", F.col(class_col).cast("string")).alias("_place")
     placed = lookup_join(
-        rows, starts.select("_h", "_start", "_cnt"), "_h",
-        key_rows=keys.select("_h", F.col("_cnt").alias("_rows")), spread_by=F.xxhash64("_uid"),
+        rows.select("*", place), starts.select(place, "_start", "_cnt"), "_place",
+        key_rows=keys.select(place, F.col("_cnt").alias("_rows")), spread_by=F.xxhash64("_uid"),
     )
-    multi = copy_ordinals(placed.filter(F.col("_cnt") > 1))
+    multi = copy_ordinals(placed.filter(F.col("_cnt") > 1), "_place")
     single = placed.filter(F.col("_cnt") == 1).withColumn("_ord", F.lit(0).cast("bigint"))
     out = single.unionByName(multi).withColumn("_pos", F.col("_start") + F.col("_ord"))
-    return out.drop("_uid", "_h", "_start", "_cnt", "_ord"), sizes
+    return out.drop("_uid", "_h", "_place", "_start", "_cnt", "_ord"), sizes
 
 
 def _quota_table(sizes: DataFrame, class_col: str, fraction: float) -> DataFrame:

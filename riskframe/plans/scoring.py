@@ -89,8 +89,7 @@ def score_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both families (recording runs), then score the requests with the
     model of the newest run."""
     root = job_dir(spark, "models")
-    tr.train_models(tr.split_frame(load(spark, data_dir, "labeled_transactions")), root,
-                    forest_grid=tr.JOB_FOREST_GRID)
+    tr.train_models(tr.split_frame(load(spark, data_dir, "labeled_transactions")), root)
     runs = spark.read.parquet(f"{root}/runs")
     return score_latest(spark, runs, load(spark, data_dir, "predict_requests"))
 
@@ -114,5 +113,5 @@ def retrain_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = attach_labels(tx, target.labels)
     enriched = materialize(cust.customer_features(TimeFeatures().transform(labeled)), "retrain_input")
     split = tr.split_frame(enriched, RETRAIN_FEATURES)
-    return tr.train_models(split, job_dir(spark, "retrain"), forest_grid=tr.JOB_FOREST_GRID,
+    return tr.train_models(split, job_dir(spark, "retrain"),
                            features=RETRAIN_FEATURES)

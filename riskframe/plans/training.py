@@ -20,9 +20,6 @@ from riskframe.sources.tables import load
 
 FEATURES = spl.FEATURES
 LABEL = "is_high_risk"
-# Forest grid used by the tuning jobs: the library's full grid reaches 300
-# trees of unlimited depth; jobs pass this smaller one (see README).
-JOB_FOREST_GRID = {"n_estimators": [20, 40], "max_depth": [None, 5, 10], "min_samples_split": [2, 10]}
 
 
 def _labeled(spark, data_dir) -> DataFrame:
@@ -136,16 +133,16 @@ def tune_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train = s.filter(F.col("split") == "train")
     rows = []
     for fam in ("logistic_regression", "random_forest"):
-        _, best, scores = tune_family(train, fam, forest_grid=JOB_FOREST_GRID)
+        _, best, scores = tune_family(train, fam)
         for p, auc in scores:
             rows.append((fam, mdl.params_json(p), float(auc), p == best))
     return spark.createDataFrame(rows, "family string, params_json string, mean_auc double, is_best boolean")
 
 
 def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest (100 trees, depth 10) on the train rows; holdout scores."""
+    """Random forest (100 trees, the deepest that Spark grows) on the train rows; holdout scores."""
     s = split_frame(_labeled(spark, data_dir))
-    est = mdl.forest_estimator(FEATURES, LABEL, n_estimators=100, max_depth=10)
+    est = mdl.forest_estimator(FEATURES, LABEL, n_estimators=100)
     model = est.fit(s.filter(F.col("split") == "train"))
     return mdl.with_probabilities(model, s.filter(F.col("split") == "test")).select(
         "TransactionId", LABEL, "class_0_prob", "class_1_prob", "predicted_class"
@@ -189,8 +186,7 @@ def train_models(
 
 def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, evaluate and save both families; returns the appended run records."""
-    return train_models(split_frame(_labeled(spark, data_dir)), job_dir(spark, "models"),
-                        forest_grid=JOB_FOREST_GRID)
+    return train_models(split_frame(_labeled(spark, data_dir)), job_dir(spark, "models"))
 
 
 def woe_table_report(spark, data_dir):

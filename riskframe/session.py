@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,14 +35,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/riskframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.removeprefix("file:"))
-
-
 def materialize(df, name: str = "stage", partition_by: list[str] | None = None):
     """Write ``df`` as Parquet below the shared folder and read it back.
 

@@ -9,12 +9,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import four_rows, payments
+from helpers import five_payments, payments
 from riskframe.functions.time import wall_clock
+from riskframe.functions.validation import validate
 from riskframe.operators import customers as cust
 from riskframe.operators import features as feat
 from riskframe.operators import profile as prof
 from riskframe.operators import rfm as rfm_ops
+from riskframe.operators import split as spl
 from riskframe.operators import woe as woe_ops
 from riskframe.operators.quantiles import approx_quantiles, exact_quantiles
 from riskframe.plans.labels import create_target
@@ -173,41 +175,61 @@ def test_woe_unseen_level_maps_to_zero(spark):
     assert got["k1"] == 0.0 and got["k2"] == pytest.approx(m.table()["nulls"]["c"])
 
 
-def test_four_row_customers(spark):
-    t = create_target(four_rows(spark))
-    rows = {r.CustomerId: r for r in t.labels.collect()}
-    assert {c: (r.recency, r.frequency, r.monetary, r.is_high_risk) for c, r in rows.items()} == {
-        "C1": (3, 2, 300.0, 1), "C2": (2, 1, 50.0, 0), "C3": (1, 1, 300.0, 0)}
-    z = {r.CustomerId: r for r in t.scaled.collect()}
-    assert z["C1"].recency_z == pytest.approx(1.224745, abs=1e-6)
-    assert z["C1"].frequency_z == pytest.approx(1.414214, abs=1e-6)
-    assert z["C2"].monetary_z == pytest.approx(-1.414214, abs=1e-6)
-    aggs = {r.CustomerId: r for r in cust.customer_aggregates(four_rows(spark)).collect()}
-    assert aggs["C1"].std_transaction_amount == pytest.approx(70.710678, abs=1e-6)
+def z_scores(values):
+    mean = sum(values) / len(values)
+    spread = math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
+    return [(v - mean) / spread for v in values]
 
 
-def test_four_row_feature_matrix(spark):
-    tx = four_rows(spark)
+def test_target_of_five_payments(spark):
+    t = create_target(five_payments(spark))
+    rows = {r.CustomerId: (r.recency, r.frequency, r.monetary, r.is_high_risk) for r in t.labels.collect()}
+    assert rows == {"ann": (3, 2, 120.0, 1), "bo": (1, 2, 40.0, 0), "cy": (1, 1, 600.0, 0)}
+    scaled = {r.CustomerId: r for r in t.scaled.collect()}
+    assert [scaled[c].monetary_z for c in ("ann", "bo", "cy")] == pytest.approx(z_scores([120, 40, 600]), abs=1e-6)
+    aggs = {r.CustomerId: r for r in cust.customer_aggregates(five_payments(spark)).collect()}
+    assert aggs["ann"].std_transaction_amount == pytest.approx(math.sqrt(800), abs=1e-6)
+
+
+def test_feature_matrix_of_five_payments(spark):
+    tx = five_payments(spark)
     model = feat.fit_feature_definition(tx)
     wide = {r.TransactionId: r.asDict() for r in feat.feature_table(model, tx).collect()}
-    assert len(feat.feature_names(model)) == 17
     expect = {
-        "Amount": [-0.650945, 0.390567, -1.171700, 1.432078],
-        "transaction_hour": [-1.341641, -0.447214, 0.447214, 1.341641],
-        "transaction_year": [0, 0, 0, 0],
-        "total_transaction_amount": [0.577350, 0.577350, -1.732051, 0.577350],
-        "avg_transaction_amount": [-0.140028, -0.140028, -1.260252, 1.540308],
-        "transaction_count": [1, 1, -1, -1],
-        "std_transaction_amount": [1, 1, -1, -1],
-        "ProviderId_P2": [0, 0, 1, 0],
-        "ChannelId_IOS": [0, 0, 0, 1],
-        "ChannelId_Web": [1, 0, 1, 0],
-        "PricingStrategy_2": [0, 0, 1, 1],
+        "Amount": z_scores([40, 10, 80, 600, 30]),
+        "transaction_hour": z_scores([8, 9, 20, 21, 6]),
+        "total_transaction_amount": z_scores([120, 40, 120, 600, 40]),
+        "transaction_count": z_scores([2, 2, 2, 1, 2]),
+        "ProviderId_P5": [0, 1, 0, 0, 1], "ProductCategory_loans": [0, 0, 0, 1, 0],
+        "ChannelId_shop": [0, 1, 0, 0, 0], "PricingStrategy_4": [0, 0, 1, 0, 0],
     }
-    for name, vals in expect.items():
-        got = [wide[str(i + 1)][name] for i in range(4)]
-        assert got == pytest.approx(vals, abs=1e-6), name
-    assert "CurrencyCode_UGX" not in wide["1"] and "CountryCode_256" not in wide["1"]
+    for name, values in expect.items():
+        assert [wide[str(i + 1)][name] for i in range(5)] == pytest.approx(values, abs=1e-6), name
+    assert "CurrencyCode_UGX" not in wide["1"] and "ChannelId_app" not in wide["1"]
+
+
+def test_mode_of_many_levels(spark):
+    df = spark.range(20_000).selectExpr("concat('v', id) AS c", "cast(id % 7 AS int) AS k").unionByName(
+        spark.createDataFrame([("v19", 3), (None, 3)], "c string, k int"))
+    assert feat.modes(df, ["c", "k"]) == {"c": "v19", "k": "3"}
+
+
+def test_bodies_and_times_must_match_as_a_whole(spark):
+    good = '{"a": 1}'
+    bodies = [good, good + " xyz", good + good, good + "," + good, f"[{good}]", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r.i: r.valid for r in validate(df, [("a", "double")], keep=["i"]).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: False, 4: False, 5: False}
+    times = spark.createDataFrame([("2024-01-02 02:18:59",), ("2024-01-02 02:18:60",), ("2024-01-02 02:18:59\n",)], "t string")
+    assert [r[0] is None for r in times.select(wall_clock("t")).collect()] == [False, True, True]
+
+
+def test_split_keeps_rows_of_a_key_with_two_labels(spark):
+    rows = [(f"t{i // 2}", i % 2) for i in range(20)]
+    df = spark.createDataFrame(rows + [("t0", 0)], "TransactionId string, is_high_risk int")
+    placed, _ = spl.positions(df, "is_high_risk", "TransactionId")
+    assert placed.count() == 21
+    assert placed.select("is_high_risk", "_pos").distinct().count() == 21
 
 
 def test_exact_quantiles_bracket_path(spark, monkeypatch):
@@ -227,7 +249,7 @@ def test_exact_quantiles_bracket_path(spark, monkeypatch):
 def test_pipeline_form_matches_and_reloads(spark, tmp_dir):
     from pyspark.ml import PipelineModel
 
-    tx = four_rows(spark)
+    tx = five_payments(spark)
     staged = feat.fit_feature_definition(tx)
     piped = feat.feature_pipeline().fit(tx)
     piped.write().overwrite().save(f"{tmp_dir}/pipeline")
