@@ -30,11 +30,11 @@ _STEPS = np.random.default_rng(3).integers(0, 2**63, BANDS * ROWS, dtype=np.uint
 
 
 def _signatures(df: DataFrame, text: str) -> DataFrame:
-    """Replace ``text`` by its shingle set, the set's key, band hashes and packed low bits."""
+    """Replace ``text`` by the size and key of its shingle set, band hashes and packed low bits."""
     keep = [f for f in df.schema if f.name != text]
     longs = T.ArrayType(T.LongType())
     new = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("__set", T.BinaryType()),
-                        T.StructField("__shingles", longs), T.StructField("__bands", longs), T.StructField("__bits", longs)])
+                        T.StructField("__bands", longs), T.StructField("__bits", longs)])
 
     def sign(batches):
         weights = _STEPS[:ROWS]
@@ -43,10 +43,9 @@ def _signatures(df: DataFrame, text: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                sizes, keys, sets, bands, bits = [], [], [], [], []
+                sizes, keys, bands, bits = [], [], [], []
                 for s in shingle_sets(part.column(text)):
                     sizes.append(len(s))
-                    sets.append(s.view(np.int64))
                     if not len(s):
                         keys.append(None), bands.append([]), bits.append([])
                         continue
@@ -57,12 +56,26 @@ def _signatures(df: DataFrame, text: str) -> DataFrame:
                     bits.append((low.reshape(-1, 64 // BITS) << shift).sum(axis=1, dtype=np.uint64).view(np.int64))
                 lists = lambda x: pa.array(x, pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(f.name) for f in keep], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists(sets), lists(bands), lists(bits)],
+                    [*[part.column(f.name) for f in keep], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists(bands), lists(bits)],
                     [*[f.name for f in keep], *new.names])
 
     return df.mapInArrow(sign, T.StructType([*keep, *new]))
 
 
+def _sets(df: DataFrame, text: str) -> DataFrame:
+    """Replace ``text`` by its shingle set (``__shingles``)."""
+    keep = [f for f in df.schema if f.name != text]
+
+    def read(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column(text))], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*[part.column(f.name) for f in keep], sets], [*[f.name for f in keep], "__shingles"])
+
+    return df.mapInArrow(read, T.StructType([*keep, T.StructField("__shingles", T.ArrayType(T.LongType()))]))
+
+
 def similar_by_bits(bits: np.ndarray, least: float) -> np.ndarray:
     """Which rows of packed low bits have an estimated similarity of ``least`` or more."""
     ones = np.uint64(int("1" * (64 // BITS), 2**BITS))
@@ -114,6 +127,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 80) -> Da
     ``text``.  Documents without words are linked with nothing and kept.
     """
     df = df.drop(*[c for c in ("n_shingles", "component_id", "kept") if c not in (key, text)])
+    df = df.withColumn("__text", F.xxhash64(text))
     signed = materialize(_signatures(df, text), "signatures")
     # Documents with equal sets count as one from here on.
     sets = signed.where("n_shingles > 0").groupBy("__set").agg(F.first("__bands").alias("__bands"), F.max("n_shingles").alias("n"))
@@ -128,10 +142,12 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 80) -> Da
     dealt = groups.join(blocks, "group").withColumn("own", block).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "__set", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    whole = signed.where("n_shingles > 0").select("__set", "__shingles", "__bits", F.col(key).alias("__key"))
-    one = signed.where("n_shingles > 0").groupBy("__set").agg(F.min(F.struct(F.col(key).isNull(), key)).alias("one"))
-    one = groups.select("__set").join(one, "__set").select("__set", F.col(f"one.{key}").alias("__key"))
-    whole = whole.join(one, ["__set", "__key"]).dropDuplicates(["__set"]).drop("__key")
+    # Only sets with a candidate are made again, each from one of its texts.
+    one = signed.where("n_shingles > 0").groupBy("__set").agg(
+        F.min(F.struct(F.col(key).isNull(), key, "__text")).alias("one"), F.first("__bits").alias("__bits"))
+    one = groups.select("__set").join(one, "__set").select("__set", "__bits", F.col(f"one.{key}").alias("__key"), F.col("one.__text").alias("__of"))
+    texts = df.select(key, "__text", text).join(one, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__text") == F.col("__of")))
+    whole = _sets(texts.select("__set", "__bits", text), text).dropDuplicates(["__set"])
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         bits = np.stack(frame["__bits"].to_numpy()).astype(np.int64).view(np.uint64)
@@ -148,7 +164,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, percent: int = 80) -> Da
 
     links = dealt.join(whole, "__set").groupBy("group", "low", "high").applyInPandas(compare, "a binary, b binary")
     found = connected_components(links, "a", "b", "__set", "__root")
-    placed = signed.drop("__shingles", "__bands", "__bits").join(found, "__set", "left").withColumn(
+    placed = signed.drop("__text", "__bands", "__bits").join(found, "__set", "left").withColumn(
         "__root", F.coalesce("__root", "__set"))
     placed = materialize(placed, "placed")
     least = placed.where("__root is not null").groupBy("__root").agg(F.min(key).alias("component_id"))
