@@ -8,6 +8,7 @@ the words are fitted through it.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,14 +22,14 @@ _WORD = re.compile(r"[^\W\d_]+")
 def _fit(texts: list[str], toxic: np.ndarray, rounds: int, least: int) -> dict[str, float]:
     """Word weights, and the bias under the empty word."""
     ids: dict[str, int] = {}
-    of_sentence, of_word, doc_of = [], [], []
+    of_sentence, of_word, doc_of = array("q"), array("q"), array("q")
     for d, text in enumerate(texts):
         for s in _SENTENCE.findall((text or "").lower()) or [""]:
             for w in set(_WORD.findall(s)):
                 of_word.append(ids.setdefault(w, len(ids)))
                 of_sentence.append(len(doc_of))
             doc_of.append(d)
-    of_sentence, of_word, doc_of = (np.array(x, np.int64) for x in (of_sentence, of_word, doc_of))
+    of_sentence, of_word, doc_of = (np.array(x) for x in (of_sentence, of_word, doc_of))
     # Words in enough documents that lean to toxic ones by more than chance take part.
     pairs = np.unique(doc_of[of_sentence] * max(len(ids), 1) + of_word)
     doc, word = np.divmod(pairs, max(len(ids), 1))
