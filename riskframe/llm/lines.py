@@ -29,23 +29,25 @@ def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarr
     return out
 
 
-def _entries(data: np.ndarray, offsets: np.ndarray, edits: int):
-    """(line, hash, is a probe) for every segment and every substring that could match one."""
+def _entries(data: np.ndarray, offsets: np.ndarray, edits: int, probe: bool):
+    """(line, hash) for every segment of these lines, or for every substring that could match one."""
     sums, starts = wordhash.prefix_sums(data), offsets[:-1]
     length, lines = np.diff(offsets), np.arange(len(offsets) - 1)
 
-    def entry(use, of_length, i, at, n, probe):
+    def entry(use, of_length, i, at, n):
         h = wordhash.span_hashes(sums, (starts + at)[use], (starts + at + n)[use])
-        return lines[use], wordhash.mix(h + (of_length[use] * 8 + i).astype(np.uint64)), np.full(use.sum(), probe)
+        return lines[use], wordhash.mix(h + (of_length[use] * 8 + i).astype(np.uint64))
 
-    for i, (at, n) in enumerate(_segments(length, edits)):
-        yield entry(n > 0, length, i, at, n, False)
+    if not probe:
+        for i, (at, n) in enumerate(_segments(length, edits)):
+            yield entry(n > 0, length, i, at, n)
+        return
     for shorter in range(edits + 1):  # by how much the indexed line is shorter
         other = length - shorter
         for i, (at, n) in enumerate(_segments(np.maximum(other, 0), edits)):
             # Matches further off would need too many edits on the left or on the right.
             for move in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                yield entry((n > 0) & (other > 0) & (at + move >= 0) & (at + move + n <= length), other, i, at + move, n, True)
+                yield entry((n > 0) & (other > 0) & (at + move >= 0) & (at + move + n <= length), other, i, at + move, n)
 
 
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
@@ -78,27 +80,27 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
     ``lines`` has ``id`` (a hash of the line) and ``line``; repeats are allowed.
     """
-    def index(batches):
-        for batch in batches:
-            for at, data, offsets in wordhash.text_blocks(batch.column("line"), 1 << 20):
-                ids = batch.column("id").to_numpy()[at : at + len(offsets) - 1]
-                bits = np.left_shift(np.uint64(1), (data & 63).astype(np.uint64))
-                odd = np.zeros(len(data) + 1, np.uint64)
-                np.bitwise_xor.accumulate(bits, out=odd[1:])
-                odd = odd[offsets[1:]] ^ odd[offsets[:-1]]
-                _, one = np.unique(ids, return_index=True)
-                fresh = np.zeros(len(ids), bool)
-                fresh[one] = True
-                for line, h, probe in _entries(data, offsets, edits):
-                    use = fresh[line]
-                    line = line[use]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(h[use].view(np.int64)), pa.array(ids[line]), pa.array(odd[line].view(np.int64)), pa.array(probe[use])],
-                        ["segment", "id", "odd", "probe"])
-
-    entries = materialize(lines.select("id", "line").mapInArrow(index, "segment long, id long, odd long, probe boolean"), "segments")
-    stored = entries.where("not probe").select("segment", F.col("id").alias("a"), F.col("odd").alias("odd_a")).distinct()
-    probes = entries.where("probe").select("segment", F.col("id").alias("b"), F.col("odd").alias("odd_b")).distinct()
+    # One row per different line, so that the index, several times the size of the text, is shuffled once.
+    different = lines.groupBy("id").agg(F.first("line").alias("line"))
+
+    def index(probe: bool) -> DataFrame:
+        def entries(batches):
+            for batch in batches:
+                for at, data, offsets in wordhash.text_blocks(batch.column("line"), 1 << 20):
+                    ids = batch.column("id").to_numpy()[at : at + len(offsets) - 1]
+                    bits = np.left_shift(np.uint64(1), (data & 63).astype(np.uint64))
+                    odd = np.zeros(len(data) + 1, np.uint64)
+                    np.bitwise_xor.accumulate(bits, out=odd[1:])
+                    odd = odd[offsets[1:]] ^ odd[offsets[:-1]]
+                    odd = (odd ^ (odd >> np.uint64(32))).astype(np.uint32).view(np.int32)
+                    for line, h in _entries(data, offsets, edits, probe):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(h.view(np.int64)), pa.array(ids[line]), pa.array(odd[line])], ["segment", "id", "odd"])
+
+        return different.mapInArrow(entries, "segment long, id long, odd int")
+
+    stored = index(False).select("segment", F.col("id").alias("a"), F.col("odd").alias("odd_a"))
+    probes = index(True).select("segment", F.col("id").alias("b"), F.col("odd").alias("odd_b"))
     # One edit changes whether a character's count is odd for two characters at most.
     close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
     maybe = materialize(stored.join(probes, (stored.segment == probes.segment) & (F.col("a") != F.col("b")) & close).select(
