@@ -8,66 +8,88 @@ the words are fitted through it.
 from __future__ import annotations
 
 import re
-from array import array
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.session import materialize
+
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _fit(texts: list[str], toxic: np.ndarray, rounds: int, least: int) -> dict[str, float]:
-    """Word weights, and the bias under the empty word."""
-    ids: dict[str, int] = {}
-    of_sentence, of_word, doc_of = array("q"), array("q"), array("q")
-    for d, text in enumerate(texts):
-        for s in _SENTENCE.findall((text or "").lower()) or [""]:
-            for w in set(_WORD.findall(s)):
-                of_word.append(ids.setdefault(w, len(ids)))
-                of_sentence.append(len(doc_of))
-            doc_of.append(d)
-    of_sentence, of_word, doc_of = (np.array(x) for x in (of_sentence, of_word, doc_of))
-    # Words in enough documents that lean to toxic ones by more than chance take part.
-    pairs = np.unique(doc_of[of_sentence] * max(len(ids), 1) + of_word)
-    doc, word = np.divmod(pairs, max(len(ids), 1))
-    seen, bad = np.bincount(word, minlength=len(ids)), np.bincount(word, toxic[doc], minlength=len(ids))
-    rate = toxic.mean() if len(toxic) else 0.0
-    chosen = (seen >= least) & (bad - seen * rate > 3 * np.sqrt(seen * rate * (1 - rate) + 1e-9))
-    number = np.cumsum(chosen) - 1
-    use = chosen[of_word] if len(of_word) else np.zeros(0, bool)
-    s, w = of_sentence[use], number[of_word[use]]
-    theta, bias = np.zeros(int(chosen.sum())), -6.0
-    m, v = np.zeros(len(theta) + 1), np.zeros(len(theta) + 1)
+def _sentences(text: str | None) -> list[str]:
+    return _SENTENCE.findall((text or "").lower()) or [""]
+
+
+def _fit(toxic: np.ndarray, quiet: np.ndarray, hits: list[list[list[int]]], n_words: int, rounds: int) -> tuple[np.ndarray, float]:
+    """Word weights and bias from documents: the label, the number of sentences without
+    a chosen word, and the numbers of the chosen words of each other sentence."""
+    doc_of = np.repeat(np.arange(len(hits)), [len(h) for h in hits]).astype(np.int64)
+    found = [x for h in hits for x in h]
+    s = np.repeat(np.arange(len(found)), [len(x) for x in found]).astype(np.int64)
+    w = np.array([i for x in found for i in x], np.int64)
+    theta, bias, docs = np.zeros(n_words), -6.0, max(len(hits), 1)
+    m, v = np.zeros(n_words + 1), np.zeros(n_words + 1)
     for t in range(1, rounds + 1):
-        z = bias + np.bincount(s, theta[w], minlength=len(doc_of))
-        total = np.bincount(doc_of, np.logaddexp(0, z), minlength=len(texts))
-        pull = np.where(toxic > 0, -1 / np.expm1(np.clip(total, 1e-4, 50)), 1.0) / max(len(texts), 1)
+        z = bias + np.bincount(s, theta[w], minlength=len(found))
+        total = np.bincount(doc_of, np.logaddexp(0, z), minlength=len(hits)) + quiet * np.logaddexp(0, bias)
+        pull = np.where(toxic > 0, -1 / np.expm1(np.clip(total, 1e-4, 50)), 1.0) / docs
         each = pull[doc_of] / (1 + np.exp(-z))
-        slope = np.append(np.bincount(w, each[s], minlength=len(theta)) + 1e-5 * theta, each.sum())
+        slope = np.append(np.bincount(w, each[s], minlength=n_words) + 1e-5 * theta,
+                          each.sum() + (pull * quiet).sum() / (1 + np.exp(-bias)))
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         step = 0.15 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
         theta, bias = theta - step[:-1], min(bias - step[-1], -2.0)
-    return {"": float(bias)} | {x: float(theta[number[i]]) for x, i in ids.items() if chosen[i]}
+    return theta, float(bias)
 
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, key: str, text: str, label: str,
     max_documents: int = 10_000, rounds: int = 200, least: int = 8,
 ) -> dict[str, float]:
-    """Fit word weights to document labels (1 toxic, 0 not).
+    """Fit word weights to document labels (1 toxic, 0 not); the bias is under the empty word.
 
     At most ``max_documents`` labelled documents take part, chosen by a hash of
-    ``key``: the vocabulary of insults is learned long before that.  Words in fewer
-    than ``least`` of them are left out.  Null labels are ignored; without any label
+    ``key``: the vocabulary of insults is learned long before that.  Words take part
+    that are in ``least`` of them or more and lean to toxic ones by more than chance; only
+    where those stand reaches the driver.  Null labels are ignored; without any label
     every document scores close to 0.
     """
-    chosen = labels.where(F.col(label).isNotNull()).select(F.col(key), F.col(label).alias("__toxic")).orderBy(
+    chosen = labels.where(F.col(label).isNotNull()).select(F.col(key), F.col(label).cast("double").alias("__toxic")).orderBy(
         F.xxhash64(key), key, "__toxic").limit(max_documents)
-    rows = documents.select(key, text).join(F.broadcast(chosen), key).select(text, "__toxic").collect()
-    return _fit([r[0] for r in rows], np.array([r[1] for r in rows], float), rounds, least)
+    sample = materialize(documents.select(key, text).join(F.broadcast(chosen), key).select(
+        F.col(text).alias("text"), F.col("__toxic").alias("toxic")), "labelled")
+    rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
+
+    def vocabulary(frames):
+        for frame in frames:
+            found = [(w, toxic) for text, toxic in zip(frame["text"], frame["toxic"])
+                     for w in {w for s in _sentences(text) for w in _WORD.findall(s)}]
+            yield pd.DataFrame(found, columns=["word", "toxic"])
+
+    seen = sample.mapInPandas(vocabulary, "word string, toxic double").groupBy("word").agg(
+        F.count("*").alias("seen"), F.sum("toxic").alias("bad")).where(F.col("seen") >= least)
+    chance = F.col("seen") * rate
+    words = [r["word"] for r in seen.where(F.col("bad") - chance > 3 * F.sqrt(chance * (1 - rate) + 1e-9)).orderBy("word").collect()]
+    number = {w: i for i, w in enumerate(words)}
+
+    def places(frames):
+        for frame in frames:
+            hits, quiet = [], []
+            for text in frame.pop("text"):
+                found = [sorted(number[w] for w in number.keys() & set(_WORD.findall(s))) for s in _sentences(text)]
+                hits.append([x for x in found if x])
+                quiet.append(len(found) - len(hits[-1]))
+            yield frame.assign(quiet=quiet, hits=hits)
+
+    rows = sample.mapInPandas(places, "toxic double, quiet long, hits array<array<int>>").collect()
+    weights, bias = _fit(np.array([r["toxic"] for r in rows]), np.array([r["quiet"] for r in rows], float),
+                         [r["hits"] for r in rows], len(words), rounds)
+    return {"": bias} | dict(zip(words, weights.tolist()))
 
 
 def score_toxicity(df: DataFrame, text: str, weights: dict[str, float], keep_text: bool = False) -> DataFrame:
