@@ -3,9 +3,9 @@
 The transaction feature definition is: wall-clock time parts, the customer's
 amount aggregates, then median imputation and z-scoring of the numeric
 features, and mode imputation and drop-first one-hot encoding of the
-categorical ones.  Every fitted value (medians, means, scales, modes, levels)
-lives in a Param, so a fitted ``PipelineModel`` can be saved, reloaded and
-applied to other tables or to a stream.
+categorical ones.  Fitted medians, means, scales and modes live in Params, fitted
+levels in a table that is saved with the model, so a ``PipelineModel`` can be
+saved, reloaded and applied to other tables, and no column has too many values.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from riskframe.functions.numeric import clean_double, safe_scale
 from riskframe.functions.time import time_parts, wall_clock
 from riskframe.operators.customers import customer_features
+from riskframe.operators.profile import stack
 from riskframe.operators.quantiles import approx_quantiles, exact_quantiles
 from riskframe.session import materialize
 
@@ -35,14 +36,40 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = [
     "CurrencyCode", "CountryCode", "ProviderId", "ProductCategory", "ChannelId", "PricingStrategy",
 ]
-# Largest vocabulary a categorical column may have before encoding refuses it.
-MAX_LEVELS = 10_000
 
 
 class _Persist(DefaultParamsReadable, DefaultParamsWritable):
     pass
 
 
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/table")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> "TableModel":
+        return super().load(path).with_table(self.sparkSession.read.parquet(f"{path}/table"))
+
+
+class TableModel(Model, _Persist):
+    """A fitted model that keeps what it learned in ``table`` and saves it along."""
+
+    table: DataFrame
+
+    def with_table(self, table: DataFrame) -> "TableModel":
+        self.table = table
+        return self
+
+    def write(self) -> _TableWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> _TableReader:
+        return _TableReader(cls)
+
+
 def _json_param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc, typeConverter=TypeConverters.toString)
 
@@ -159,32 +186,15 @@ class ZScalerModel(Model, HasInputCols, _Persist):
         )
 
 
-def value_counts(df: DataFrame, cols: list[str], max_levels: int = MAX_LEVELS) -> dict:
-    """``{column: [(value, count), ...]}`` over non-null values, collected
-    only after checking that no column exceeds ``max_levels`` distinct values."""
-    stacked = df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in cols])
-        )
-    ).filter(F.col("value").isNotNull())
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.limit(max_levels * len(cols) + 1).collect()
-    out: dict = {c: [] for c in cols}
-    for r in rows:
-        out[r["column_name"]].append((r["value"], r["n"]))
-    too_big = [c for c, v in out.items() if len(v) > max_levels]
-    if too_big or len(rows) > max_levels * len(cols):
-        raise ValueError(f"more than {max_levels} levels in {too_big or cols}; refusing to encode")
-    return out
-
-
-def _sort_key(kind: T.DataType):
-    if isinstance(kind, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return lambda v: (int(v),)
-    if isinstance(kind, (T.DoubleType, T.FloatType)):
-        return lambda v: (float(v),)
-    return lambda v: (v.encode("utf-8"),)  # byte order of UTF-8 = code-point order
+def _values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, value, number) of every non-null value: its text, and for numeric
+    columns the number.  Sorted by number and text, values stand in their own order."""
+    def entry(c: str) -> Column:
+        number = isinstance(df.schema[c].dataType, T.NumericType)
+        return F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                        (F.col(c) if number else F.lit(None)).cast("double").alias("number"))
+
+    return df.select(F.inline(F.array(*map(entry, cols)))).filter(F.col("value").isNotNull())
 
 
 def modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
@@ -192,15 +202,9 @@ def modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
 
     One row per column reaches the driver, however many values a column has.
     """
-    def entry(c: str) -> Column:
-        number = isinstance(df.schema[c].dataType, T.NumericType)
-        return F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"),
-                        (F.col(c) if number else F.lit(None)).cast("double").alias("number"))
-
-    stacked = df.select(F.inline(F.array(*map(entry, cols)))).filter(F.col("value").isNotNull())
-    counts = stacked.groupBy("name", "value", "number").agg(F.count(F.lit(1)).alias("n"))
-    first = counts.groupBy("name").agg(F.min(F.struct(-F.col("n"), "number", "value")).alias("first"))
-    found = {r["name"]: r["first"]["value"] for r in first.collect()}
+    counts = _values(df, cols).groupBy("column_name", "value", "number").agg(F.count(F.lit(1)).alias("n"))
+    first = counts.groupBy("column_name").agg(F.min(F.struct(-F.col("n"), "number", "value")).alias("first"))
+    found = {r["column_name"]: r["first"]["value"] for r in first.collect()}
     return {c: found.get(c) for c in cols}
 
 
@@ -251,48 +255,48 @@ class DropFirstOneHot(Estimator, HasInputCols, _Persist):
 
     def _fit(self, df: DataFrame) -> "DropFirstOneHotModel":
         cols = self.getInputCols()
-        counts = value_counts(df, cols)
-        levels = {}
-        for c in cols:
-            ordered = sorted((v for v, _ in counts[c]), key=_sort_key(df.schema[c].dataType))
-            levels[c] = ordered
-        return DropFirstOneHotModel(inputCols=cols, levelsJson=json.dumps(levels))
+        levels = materialize(_values(df, cols).distinct(), "levels")
+        first = levels.groupBy("column_name").agg(F.min(F.struct("number", "value")).alias("first"))
+        kept = levels.join(F.broadcast(first), "column_name").where("value != first.value").drop("first")
+        return DropFirstOneHotModel(inputCols=cols).with_table(materialize(kept, "kept_levels"))
 
 
-class DropFirstOneHotModel(Model, HasInputCols, _Persist):
-    levelsJson = _json_param("levelsJson", "sorted fitted levels per column as JSON")
+class DropFirstOneHotModel(TableModel, HasInputCols):
+    """``table`` holds the kept levels: column_name, value and, for codes, number."""
 
     @keyword_only
-    def __init__(self, inputCols=None, levelsJson: str | None = None):
+    def __init__(self, inputCols=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def levels(self) -> dict:
-        return json.loads(self.getOrDefault("levelsJson"))
+    def set_features(self, df: DataFrame, key: str = "TransactionId") -> DataFrame:
+        """(key, feature) for every feature that is 1: at most one per row and column.
 
-    def kept_levels(self) -> dict:
-        return {c: lv[1:] for c, lv in self.levels().items()}
+        Spark broadcasts the levels if they are few; else it joins by shuffle and splits
+        the partitions of frequent values.
+        """
+        levels = self.table.select("column_name", "value", F.concat("column_name", F.lit("_"), "value").alias("feature"))
+        return stack(df, self.getInputCols(), keep=[key]).join(levels, ["column_name", "value"]).select(key, "feature")
 
-    def feature_names(self) -> list[str]:
-        return [f"{c}_{v}" for c, kept in self.kept_levels().items() for v in kept]
+    def kept_levels(self) -> list[tuple[str, str]]:
+        """(column, level) of each feature in order, collected: for wide tables only."""
+        at = {c: i for i, c in enumerate(self.getInputCols())}
+        rows = self.table.orderBy("number", "value").collect()
+        return sorted(((r["column_name"], r["value"]) for r in rows), key=lambda level: at[level[0]])
 
-    def set_feature(self) -> "F.Column":
-        """Per row, the array of feature names that are 1 (at most one per column)."""
-        parts = []
-        for c, kept in self.kept_levels().items():
-            if kept:
-                text = F.col(c).cast("string")
-                parts.append(F.when(text.isin(kept), F.concat(F.lit(f"{c}_"), text)))
-        return F.filter(F.array(*parts), lambda x: x.isNotNull()) if parts else F.array().cast("array<string>")
+    def feature_names(self) -> list[str]:
+        return [f"{c}_{v}" for c, v in self.kept_levels()]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        cols = {}
-        for c, kept in self.kept_levels().items():
-            text = F.col(c).cast("string")
-            for v in kept:
-                cols[f"{c}_{v}"] = (text == F.lit(v)).cast("double")
-                cols[f"{c}_{v}"] = F.coalesce(cols[f"{c}_{v}"], F.lit(0.0))
-        return df.withColumns(cols) if cols else df
+        """Add a 0/1 column per kept level.
+
+        Column names ignore case, so levels must differ in more than that;
+        ``set_features`` and ``long_features`` take any levels, and any number of them.
+        """
+        return df.withColumns({
+            f"{c}_{v}": F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("double"), F.lit(0.0))
+            for c, v in self.kept_levels()
+        })
 
 
 def fit_feature_definition(
@@ -317,9 +321,9 @@ def fit_and_transform(
     approximate: bool = False,
     key: str = "TransactionId",
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit the definition on ``tx`` and return it with ``tx``'s wide feature
-    table, reusing the materialised enriched table instead of aggregating
-    the transactions a second time."""
+    """Fit the definition on ``tx`` and return it with ``tx`` imputed and scaled, as
+    ``long_features`` takes it, reusing the materialised enriched table instead of
+    aggregating the transactions a second time."""
     head = [TimeFeatures(), CustomerAggregates()]
     enriched = tx
     for stage in head:
@@ -333,19 +337,20 @@ def fit_and_transform(
     ]
     fitted = []
     current = enriched
-    for est in stages:
+    for est in stages[:-1]:
         model = est.fit(current)
         current = model.transform(current)
         fitted.append(model)
-    model = PipelineModel(stages=head + fitted)
-    names = feature_names(model)
-    return model, current.select(key, *[F.col(f"`{n}`").alias(n) for n in names])
+    return PipelineModel(stages=[*head, *fitted, stages[-1].fit(current)]), current
+
+
+def _last_stages(model: PipelineModel) -> tuple[ZScalerModel, DropFirstOneHotModel]:
+    return tuple(next(s for s in model.stages if isinstance(s, kind)) for kind in (ZScalerModel, DropFirstOneHotModel))
 
 
 def feature_names(model: PipelineModel) -> list[str]:
-    numeric = next(s for s in model.stages if isinstance(s, ZScalerModel)).getInputCols()
-    onehot = next(s for s in model.stages if isinstance(s, DropFirstOneHotModel))
-    return list(numeric) + onehot.feature_names()
+    scaler, onehot = _last_stages(model)
+    return list(scaler.getInputCols()) + onehot.feature_names()
 
 
 def feature_table(model: PipelineModel, tx: DataFrame, key: str = "TransactionId") -> DataFrame:
@@ -354,10 +359,36 @@ def feature_table(model: PipelineModel, tx: DataFrame, key: str = "TransactionId
     return model.transform(tx).select(key, *[F.col(f"`{n}`").alias(n) for n in names])
 
 
-def long_features(wide: DataFrame, key: str = "TransactionId") -> DataFrame:
-    """(key, feature, value) rows from a wide feature table."""
-    names = [c for c in wide.columns if c != key]
-    return wide.unpivot(key, names, "feature", "value").select(key, "feature", F.col("value").cast("double"))
+def impute_and_scale(model: PipelineModel, tx: DataFrame) -> DataFrame:
+    """Apply a fitted definition up to the encoding of levels."""
+    for stage in model.stages[:-1]:
+        tx = stage.transform(tx)
+    return tx
+
+
+def long_features(model: PipelineModel, scaled: DataFrame, key: str = "TransactionId") -> DataFrame:
+    """(key, feature, value) rows, one for each row of ``scaled`` and fitted feature.
+
+    The features come as rows of one list, not as columns, so their names may differ in
+    case alone.
+    """
+    scaler, onehot = _last_stages(model)
+    numeric, categorical = scaler.getInputCols(), onehot.getInputCols()
+
+    def feature(name: Column, at: Column, level: Column) -> Column:
+        return F.struct(name.alias("feature"), at.cast("int").alias("at"), level.cast("string").alias("level"))
+
+    numbers = F.array(*[feature(F.lit(c), F.lit(i), F.lit(None)) for i, c in enumerate(numeric)])
+    column = F.array_position(F.array(*map(F.lit, categorical)), F.col("column_name")) - 1
+    levels = F.collect_list(feature(F.concat("column_name", F.lit("_"), "value"), column, F.col("value")))
+    features = onehot.table.agg(F.concat(numbers, levels).alias("_features"))  # a single row
+    rows = scaled.select(
+        key, F.array(*[F.col(c).cast("double") for c in numeric]).alias("_numbers"),
+        F.array(*[F.col(c).cast("string") for c in categorical]).alias("_texts"),
+    ).crossJoin(F.broadcast(features)).select(key, "_numbers", "_texts", F.inline("_features"))
+    is_level = F.coalesce((F.get("_texts", F.col("at")) == F.col("level")).cast("double"), F.lit(0.0))
+    return rows.select(
+        key, "feature", F.when(F.col("level").isNull(), F.get("_numbers", F.col("at"))).otherwise(is_level).alias("value"))
 
 
 def feature_pipeline(

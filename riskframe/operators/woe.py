@@ -9,17 +9,15 @@ not seen in the fit encode to 0.  ``iv = sum((good_share - bad_share) * woe)``.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.features import MAX_LEVELS, _Persist
+from riskframe.operators.features import TableModel, _Persist
 from riskframe.operators.profile import stack
+from riskframe.session import materialize
 
 SMOOTHING = 0.5
 
@@ -67,55 +65,34 @@ class WoEEncoder(Estimator, HasInputCols, HasLabelCol, _Persist):
     def _fit(self, df: DataFrame) -> "WoEModel":
         cols = self.getInputCols()
         table = woe_table(df, cols, self.getLabelCol()).select("column_name", "value", "woe")
-        rows = table.limit(MAX_LEVELS * len(cols) + 1).collect()
-        if len(rows) > MAX_LEVELS * len(cols):
-            raise ValueError("too many levels to hold a WoE table in the model")
-        levels: dict = {c: {} for c in cols}
-        nulls: dict = {}
-        for r in rows:
-            if r["value"] is None:
-                nulls[r["column_name"]] = r["woe"]
-            else:
-                levels[r["column_name"]][r["value"]] = r["woe"]
-        return WoEModel(inputCols=cols, woeJson=json.dumps({"levels": levels, "nulls": nulls}))
-
-
-class WoEModel(Model, HasInputCols, _Persist):
-    woeJson = Param(Params._dummy(), "woeJson", "fitted WoE per column and level", TypeConverters.toString)
+        return WoEModel(inputCols=cols).with_table(materialize(table, "woe"))
+
+
+class WoEModel(TableModel, HasInputCols):
+    """``table`` holds the fitted WoE: column_name, value (null is a level too) and woe.
+
+    Spark broadcasts it if it is small; else it joins by shuffle and splits the
+    partitions of frequent values.
+    """
 
     @keyword_only
-    def __init__(self, inputCols=None, woeJson: str | None = None):
+    def __init__(self, inputCols=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def table(self) -> dict:
-        return json.loads(self.getOrDefault("woeJson"))
-
-    def woe_expr(self, col: str):
-        """WoE of a column's value: a map lookup, null level from the fit,
-        unseen levels 0."""
-        t = self.table()
-        lv = t["levels"].get(col, {})
-        text = F.col(col).cast("string")
-        looked = F.lit(0.0)
-        if lv:
-            m = F.create_map(*[x for k, v in lv.items() for x in (F.lit(k), F.lit(float(v)))])
-            looked = F.coalesce(F.try_element_at(m, text), F.lit(0.0))
-        null_woe = t["nulls"].get(col)
-        return F.when(text.isNull(), F.lit(float(null_woe) if null_woe is not None else 0.0)).otherwise(looked)
-
     def _transform(self, df: DataFrame) -> DataFrame:
         """Replace each encoded column with its WoE (a double)."""
-        return df.withColumns({c: self.woe_expr(c) for c in self.getInputCols()})
+        for c in self.getInputCols():
+            levels = self.table.where(F.col("column_name") == c).select(
+                F.col("value").alias("_level"), F.col("woe").alias("_woe"))
+            df = df.join(levels, F.col(c).cast("string").eqNullSafe(F.col("_level")), "left").withColumn(
+                c, F.coalesce("_woe", F.lit(0.0))).drop("_level", "_woe")
+        return df
 
     def long(self, df: DataFrame, key: str = "TransactionId", keep: list[str] = ()) -> DataFrame:
         """(key, column_name, value, woe, *keep): one row per input row and column."""
-        structs = [
-            F.struct(
-                F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), self.woe_expr(c).alias("woe")
-            )
-            for c in self.getInputCols()
-        ]
-        return df.select(key, *keep, F.inline(F.array(*structs))).select(
-            key, "column_name", "value", "woe", *keep
-        )
+        levels = self.table.select(
+            F.col("column_name").alias("_column"), F.col("value").alias("_level"), F.col("woe").alias("_woe"))
+        same = (F.col("column_name") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_level"))
+        return stack(df, self.getInputCols(), keep=[key, *keep]).join(levels, same, "left").select(
+            key, "column_name", "value", F.coalesce("_woe", F.lit(0.0)).alias("woe"), *keep)

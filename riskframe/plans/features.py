@@ -82,8 +82,7 @@ def fit_one_hot(tx: DataFrame, cols: list[str] = feat.CATEGORICAL_FEATURES) -> P
 
 def set_features(model: PipelineModel, tx: DataFrame) -> DataFrame:
     """Sparse one-hot output: (TransactionId, feature) for each feature set to 1."""
-    imputed = model.stages[0].transform(tx)
-    return imputed.select("TransactionId", F.explode(model.stages[1].set_feature()).alias("feature"))
+    return model.stages[1].set_features(model.stages[0].transform(tx))
 
 
 def one_hot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +101,10 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the feature definition on payments; write and return the long
     (TransactionId, feature, value) table.  The fitted state is saved too."""
     tx = _payments(spark, data_dir)
-    model, wide = feat.fit_and_transform(tx)
+    model, scaled = feat.fit_and_transform(tx)
     out = job_dir(spark, "feature_matrix")
     model.write().overwrite().save(f"{out}/definition")
-    feat.long_features(wide).write.mode("overwrite").parquet(f"{out}/features")
+    feat.long_features(model, scaled).write.mode("overwrite").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
 
@@ -116,7 +115,7 @@ def feature_matrix_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'feature_definition')}/model"
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    return feat.long_features(feat.feature_table(reloaded, _payments(spark, data_dir)))
+    return feat.long_features(reloaded, feat.impute_and_scale(reloaded, _payments(spark, data_dir)))
 
 
 def typed_transactions(raw: DataFrame, time_col: str = "TransactionStartTime") -> DataFrame:

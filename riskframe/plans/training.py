@@ -201,17 +201,20 @@ def information_value_report(spark, data_dir):
     return woe_ops.information_value(woe_ops.woe_table(_labeled(spark, data_dir), ENCODED_CATEGORICAL_COLUMNS))
 
 
+def _fitted_woe(spark, labeled: DataFrame) -> woe_ops.WoEModel:
+    """WoE fitted on the labelled rows, saved for use on other data and reloaded."""
+    model = woe_ops.WoEEncoder(inputCols=ENCODED_CATEGORICAL_COLUMNS, labelCol=LABEL).fit(labeled)
+    path = f"{job_dir(spark, 'woe')}/model"
+    model.write().overwrite().save(path)
+    return woe_ops.WoEModel.load(path)
+
+
 def woe_encode_report(spark, data_dir):
     """Each labelled row and categorical column with its WoE and the label."""
     labeled = _labeled(spark, data_dir).filter(F.col(LABEL).isNotNull())
-    model = woe_ops.WoEEncoder(inputCols=ENCODED_CATEGORICAL_COLUMNS, labelCol=LABEL).fit(labeled)
-    return model.long(labeled, keep=[LABEL])
+    return _fitted_woe(spark, labeled).long(labeled, keep=[LABEL])
 
 
 def woe_encode_holdout_report(spark, data_dir):
     """WoE fitted on the labelled extract applied to payments (unseen: 0)."""
-    model = woe_ops.WoEEncoder(inputCols=ENCODED_CATEGORICAL_COLUMNS, labelCol=LABEL).fit(_labeled(spark, data_dir))
-    path = f"{job_dir(spark, 'woe')}/model"
-    model.write().overwrite().save(path)
-    reloaded = woe_ops.WoEModel.load(path)
-    return reloaded.long(load(spark, data_dir, "payments"))
+    return _fitted_woe(spark, _labeled(spark, data_dir)).long(load(spark, data_dir, "payments"))

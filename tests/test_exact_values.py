@@ -172,7 +172,9 @@ def test_woe_unseen_level_maps_to_zero(spark):
     m = woe_ops.WoEEncoder(inputCols=["c"]).fit(df)
     new = spark.createDataFrame([("zzz", "k1"), (None, "k2")], "c string, TransactionId string")
     got = {r.TransactionId: r.woe for r in m.long(new).collect()}
-    assert got["k1"] == 0.0 and got["k2"] == pytest.approx(m.table()["nulls"]["c"])
+    # Null has no good and one bad row: ln((0.5 / 2.5) / (1.5 / 3.5))
+    assert got["k1"] == 0.0 and got["k2"] == pytest.approx(-0.762140, abs=1e-6)
+    assert {r.TransactionId: r.c for r in m.transform(new).collect()} == got
 
 
 def z_scores(values):
@@ -214,6 +216,31 @@ def test_mode_of_many_levels(spark):
     assert feat.modes(df, ["c", "k"]) == {"c": "v19", "k": "3"}
 
 
+def test_encoding_of_many_levels(spark):
+    df = spark.range(20_000).selectExpr(
+        "cast(id AS string) AS TransactionId", "concat('v', id) AS c", "cast(id % 2 AS int) AS is_high_risk")
+    onehot = feat.DropFirstOneHot(inputCols=["c"]).fit(df).set_features(df)
+    assert onehot.count() == 19_999 and onehot.where("feature = concat('c_v', TransactionId)").count() == 19_999
+    woe = woe_ops.WoEEncoder(inputCols=["c"]).fit(df).long(df)
+    assert woe.count() == 20_000
+    # Half of the levels are good, with 1.5 to 0.5 smoothed rows each.
+    assert woe.where("abs(woe) between 1.0986 and 1.0987").count() == 20_000
+
+
+def test_levels_that_differ_in_case_are_features_of_their_own(spark, tmp_dir):
+    from pyspark.ml import PipelineModel
+
+    kinds = {"1": "A", "2": "Foo", "3": "foo", "4": "foo", "5": "A"}
+    tx = five_payments(spark).withColumn("ProductCategory", F.element_at(
+        F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair]), F.col("TransactionId")))
+    model, scaled = feat.fit_and_transform(tx)
+    model.write().overwrite().save(f"{tmp_dir}/definition")
+    again = PipelineModel.load(f"{tmp_dir}/definition")
+    for rows in (feat.long_features(model, scaled), feat.long_features(again, feat.impute_and_scale(again, tx))):
+        got = {(r.TransactionId, r.feature): r.value for r in rows.collect() if r.feature.startswith("ProductCategory")}
+        assert got == {(i, f"ProductCategory_{v}"): float(k == v) for i, k in kinds.items() for v in ("Foo", "foo")}
+
+
 def test_bodies_and_times_must_match_as_a_whole(spark):
     good = '{"a": 1}'
     bodies = [good, good + " xyz", good + good, good + "," + good, f"[{good}]", None]
