@@ -3,21 +3,11 @@
 Exact quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted
 non-null values (1, 2, 4, 10 have median 3), as common statistics packages
 do.  Spark's ``percentile`` is exact but keeps every distinct value of a
-column (with its count) in one buffer.  ``exact_quantiles`` therefore first
-counts each column's values and estimates its distinct values, then:
-
-* columns with at most ``SINGLE_BUFFER_DISTINCT`` distinct values (codes,
-  flags, amounts in whole units) are counted per value first and then use
-  the frequency-weighted ``percentile``: its buffer is bounded by that size
-  check, not by the row count;
-* other columns take two more passes: one aggregate gives approximate
-  quantiles at ``p - d`` and ``p + d``, a bracket guaranteed to contain the
-  exact order statistics needed for ``p``; one scan counts the values below
-  each bracket and groups the values inside it by value, and a window over
-  those few distinct values (a small fraction of the column) finds the exact
-  order statistics.
-
-Only the final numbers (columns x probabilities) reach the driver.
+column (with its count) in one buffer.  ``exact_quantiles`` counts each
+column's values, range-partitions the counts in the order of the values, adds
+up one total per column and partition, and then looks for the wanted ranks only in
+the partitions that hold them.  Only those totals and the final numbers
+(columns x probabilities) reach the driver.
 """
 
 from __future__ import annotations
@@ -28,142 +18,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
+from riskframe.session import materialize
 
-# Relative rank error of the bracketing sketch; brackets cover about 6/ACCURACY
-# of a column's rows.
-BRACKET_ACCURACY = 20_000
-# Largest (estimated) distinct count for which one exact buffer is used:
-# about 80 MB of boxed values and counts in the final task.
-SINGLE_BUFFER_DISTINCT = 1_000_000
 DEFAULT_APPROX_ACCURACY = 10_000
 
 
-def _bracket_probs(p: float) -> tuple[float, float]:
-    d = 3.0 / BRACKET_ACCURACY
-    return max(0.0, p - d), min(1.0, p + d)
-
-
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
     """Exact interpolated quantiles: ``{column: {p: value}}``.
 
     NaN counts as missing.  A column without values maps every ``p`` to None.
     """
-    vals = {c: clean_double(F.col(f"`{c}`")) for c in columns}
-    counts = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    n = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
-    result: dict = {c: {p: None for p in probs} for c in columns}
-    present = [c for c in columns if n[c]]
-    # A column with few rows cannot have many distinct values; only larger
-    # ones need a distinct-count estimate before choosing the method.
-    to_estimate = [c for c in present if n[c] > SINGLE_BUFFER_DISTINCT]
-    ndv = {c: n[c] for c in present}
-    if to_estimate:
-        row = df.agg(*[F.approx_count_distinct(vals[c], 0.02).alias(f"d{i}") for i, c in enumerate(to_estimate)]).first()
-        ndv.update({c: row[f"d{i}"] for i, c in enumerate(to_estimate)})
-    small = [c for c in present if ndv[c] * 1.1 <= SINGLE_BUFFER_DISTINCT or n[c] <= SINGLE_BUFFER_DISTINCT]
-    if small:
-        result.update(_counted(df, small, probs, vals))
-    large = [c for c in present if c not in small]
-    if not large:
-        return result
-    result.update(_bracketed(df, large, probs, vals))
-    return result
-
-
-def _counted(df: DataFrame, columns: list[str], probs: list[float], vals: dict) -> dict:
-    """Exact quantiles of low-cardinality columns.
-
-    Values are first counted per (column, value) in a distributed
-    aggregate; the frequency-weighted ``percentile`` then merges, per
-    column, partial buffers whose sizes add up to the column's distinct
-    count (not to partitions x distinct values).
-    """
-    structs = [F.struct(F.lit(i).alias("g"), vals[c].alias("v")) for i, c in enumerate(columns)]
-    counted = (
-        df.select(F.inline(F.array(*structs)))
-        .filter(F.col("v").isNotNull())
-        .groupBy("g", "v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    rows = counted.groupBy("g").agg(F.percentile("v", probs, F.col("cnt")).alias("q")).collect()
-    return {columns[r["g"]]: dict(zip(probs, r["q"])) for r in rows}
-
-
-def _bracketed(df: DataFrame, columns: list[str], probs: list[float], vals: dict) -> dict:
-    """Exact quantiles of high-cardinality columns from a sketch bracket."""
-    flat = [q for p in probs for q in _bracket_probs(p)]
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count(vals[c]).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(vals[c], flat, BRACKET_ACCURACY).alias(f"b{i}"))
-    first = df.agg(*aggs).first()
-
-    result: dict = {c: {p: None for p in probs} for c in columns}
-    entries = []  # (col index, prob index, lo, hi, k1, k2, frac)
-    for i, c in enumerate(columns):
-        n = first[f"n{i}"]
-        if not n:
-            continue
-        br = first[f"b{i}"]
-        for j, p in enumerate(probs):
-            pos = p * (n - 1)
-            k1 = math.floor(pos)
-            k2 = math.ceil(pos)
-            entries.append((i, j, float(br[2 * j]), float(br[2 * j + 1]), k1, k2, pos - k1))
-    if not entries:
-        return result
-
-    structs = []
-    for i, j, lo, hi, _, _, _ in entries:
-        v = vals[columns[i]]
-        structs.append(
-            F.struct(
-                F.lit(i).alias("g"),
-                F.lit(j).alias("p"),
-                F.when(v < F.lit(lo), F.lit(None)).when(v <= F.lit(hi), v).alias("v"),
-                (v < F.lit(lo)).alias("below"),
-            )
-        )
-    exploded = df.select(F.inline(F.array(*structs))).filter(
-        F.col("below") | F.col("v").isNotNull()
-    )
-    counted = exploded.groupBy("g", "p", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("g", "p").orderBy(F.col("v").asc_nulls_first())
-    positioned = counted.withColumn(
-        "start", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    targets = df.sparkSession.createDataFrame(
-        [(i, j, k1, k2) for i, j, _, _, k1, k2, _ in entries], "g int, p int, k1 long, k2 long"
-    )
-    picked = (
-        positioned.filter(F.col("v").isNotNull())
-        .join(F.broadcast(targets), ["g", "p"])
-        .filter(
-            ((F.col("k1") >= F.col("start")) & (F.col("k1") < F.col("start") + F.col("cnt")))
-            | ((F.col("k2") >= F.col("start")) & (F.col("k2") < F.col("start") + F.col("cnt")))
-        )
-        .groupBy("g", "p")
-        .agg(
-            F.max(F.when((F.col("k1") >= F.col("start")) & (F.col("k1") < F.col("start") + F.col("cnt")), F.col("v"))).alias("v1"),
-            F.max(F.when((F.col("k2") >= F.col("start")) & (F.col("k2") < F.col("start") + F.col("cnt")), F.col("v"))).alias("v2"),
-        )
-        .collect()
-    )
-    got = {(r["g"], r["p"]): (r["v1"], r["v2"]) for r in picked}
-    missing = []
-    for i, j, _, _, _, _, frac in entries:
-        v1, v2 = got.get((i, j), (None, None))
-        if v1 is None or v2 is None:
-            missing.append((i, j))
-            continue
-        result[columns[i]][probs[j]] = v1 + frac * (v2 - v1)
-    if missing:  # the sketch guarantee makes this unreachable; stay exact anyway
-        cols = sorted({columns[i] for i, _ in missing})
-        row = df.agg(*[F.percentile(vals[c], probs).alias(c) for c in cols]).first()
-        for c in cols:
-            for j, p in enumerate(probs):
-                result[c][p] = row[c][j] if row[c] is not None else None
-    return result
+    values = [F.struct(F.lit(i).alias("g"), clean_double(F.col(f"`{c}`")).alias("v")) for i, c in enumerate(columns)]
+    counted = df.select(F.inline(F.array(*values))).where("v is not null").groupBy("g", "v").agg(F.count("*").alias("n"))
+    placed = materialize(counted.repartitionByRange("g", "v").withColumn("part", F.spark_partition_id()), "value_counts")
+    totals: dict = {}
+    for r in placed.groupBy("g", "part").agg(F.sum("n").alias("n")).orderBy("g", "part").collect():
+        totals.setdefault(r["g"], []).append((r["part"], r["n"]))
+
+    def ends(g: int, p: float) -> tuple[int, int, float]:
+        """The two ranks between which quantile ``p`` lies, and how far it is from the first."""
+        at = p * (sum(n for _, n in totals[g]) - 1)
+        return math.floor(at), math.ceil(at), at - math.floor(at)
+
+    wanted = []  # (column, partition, rank in the column, rank in the partition)
+    for g, parts in totals.items():
+        for rank in {k for p in probs for k in ends(g, p)[:2]}:
+            before = 0
+            for part, n in parts:
+                if rank < before + n:
+                    wanted.append((g, part, rank, rank - before))
+                    break
+                before += n
+    if not wanted:
+        return {c: {p: None for p in probs} for c in columns}
+    ranks = F.broadcast(df.sparkSession.createDataFrame(wanted, "g int, part int, rank long, at long"))
+    upto = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
+    near = placed.where(F.col("part").isin(sorted({w[1] for w in wanted}))).withColumn("upto", upto).join(ranks, ["g", "part"])
+    rows = near.where("at < upto and at >= upto - n").select("g", "rank", "v").collect()
+    value = {(r["g"], r["rank"]): r["v"] for r in rows}
+
+    def quantile(g: int, p: float) -> float | None:
+        if g not in totals:
+            return None
+        low, high, share = ends(g, p)
+        return value[g, low] + share * (value[g, high] - value[g, low]) if share else value[g, low]
+
+    return {c: {p: quantile(g, p) for p in probs} for g, c in enumerate(columns)}
 
 
 def approx_quantiles(

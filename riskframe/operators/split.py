@@ -3,30 +3,23 @@
 Rows are ordered within their label class by the hexadecimal MD5 of
 ``"<seed>:<key>"``; the first ``round(fraction * class size)`` (halves up)
 are the test rows.  The order is reproducible in any engine and on any
-partitioning.  Positions are computed without sending a class to one task:
-
-* distinct hashes are counted (re-sent copies share a hash),
-* each hash gets its start position from a running count inside its
-  (class, 4-hex-digit prefix) bucket plus the bucket's offset, which comes
-  from a table of at most 2 x 65,536 bucket totals,
-* copies of one hash are numbered by (input partition, row) order, again
-  without gathering a whole group of copies in one task; the row ids are
-  fixed by a checkpoint so every branch of the plan sees the same ids.
+partitioning.  Rows are range-partitioned by class and hash and sorted once, so
+no class is ever held by one task; copies of a key share a hash and are ordered
+by their row number, which a written table fixes, so that they can be parted too.
 """
 
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
 from riskframe.operators.joins import lookup_join
+from riskframe.operators.ordering import with_rank
 from riskframe.session import materialize
 
-PREFIX_DIGITS = 4
-
 
 def order_hash(key: Column, seed: int = 42) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
@@ -36,76 +29,21 @@ def rounded_count(size: int, fraction: float) -> int:
     return int((Decimal(size) * Decimal(str(fraction))).quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
-def hash_positions(keys: DataFrame, class_col: str) -> DataFrame:
-    """For (class, _h, _cnt) rows with distinct ``_h`` per class, add ``_start``:
-    the 0-based position of the hash's first row within its class."""
-    with_bucket = keys.withColumn("_bucket", F.substring("_h", 1, PREFIX_DIGITS))
-    local = with_bucket.withColumn(
-        "_local",
-        F.coalesce(
-            F.sum("_cnt").over(
-                Window.partitionBy(class_col, "_bucket").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    totals = with_bucket.groupBy(class_col, "_bucket").agg(F.sum("_cnt").alias("_bt"))
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_bt").over(
-                Window.partitionBy(class_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(class_col, "_bucket", "_off")
-    return local.join(F.broadcast(offsets), [class_col, "_bucket"]).select(
-        *keys.columns, (F.col("_off") + F.col("_local")).alias("_start")
-    )
-
-
-def copy_ordinals(rows: DataFrame, group_col: str = "_h", uid_col: str = "_uid") -> DataFrame:
-    """Add ``_ord``: 0-based number of each row among rows sharing ``group_col``,
-    in ``uid_col`` order, where ``uid_col`` is ``monotonically_increasing_id``
-    taken at the scan.  Groups are numbered per input partition (bounded
-    size), then shifted by the counts of earlier partitions."""
-    part = F.shiftright(F.col(uid_col), 33)
-    r = rows.withColumn("_part", part)
-    per_part = r.groupBy(group_col, "_part").agg(F.count(F.lit(1)).alias("_pc"))
-    offsets = per_part.withColumn(
-        "_poff",
-        F.coalesce(
-            F.sum("_pc").over(Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_pc")
-    local = r.withColumn("_loc", F.row_number().over(Window.partitionBy(group_col, "_part").orderBy(uid_col)) - 1)
-    return local.join(offsets, [group_col, "_part"]).withColumn("_ord", F.col("_poff") + F.col("_loc")).drop(
-        "_part", "_poff", "_loc"
-    )
-
-
 def positions(df: DataFrame, class_col: str, key_col: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Each row of ``df`` with ``_pos`` (0-based position within its class in
     hash order) and a table of class sizes (class, ``_size``)."""
-    # Row ids are fixed once by a checkpoint: every later branch (counts per
-    # hash, per-partition numbering) must see the same ids, also after a retry.
     rows = materialize(
         df.withColumn("_uid", F.monotonically_increasing_id()).withColumn("_h", order_hash(F.col(key_col), seed))
     )
-    keys = rows.groupBy(class_col, "_h").agg(F.count(F.lit(1)).alias("_cnt"))
-    starts = hash_positions(keys, class_col)
-    sizes = keys.groupBy(class_col).agg(F.sum("_cnt").alias("_size"))
-    # A key may carry both classes, so rows meet their class's start only.
-    place = F.concat_ws("|", "_h", F.col(class_col).cast("string")).alias("_place")
-    placed = lookup_join(
-        rows.select("*", place), starts.select(place, "_start", "_cnt"), "_place",
-        key_rows=keys.select(place, F.col("_cnt").alias("_rows")), spread_by=F.xxhash64("_uid"),
-    )
-    multi = copy_ordinals(placed.filter(F.col("_cnt") > 1), "_place")
-    single = placed.filter(F.col("_cnt") == 1).withColumn("_ord", F.lit(0).cast("bigint"))
-    out = single.unionByName(multi).withColumn("_pos", F.col("_start") + F.col("_ord"))
-    return out.drop("_uid", "_h", "_place", "_start", "_cnt", "_ord"), sizes
+    return class_positions(rows, class_col, ["_h", "_uid"])
+
+
+def class_positions(rows: DataFrame, class_col: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with ``_pos`` instead of the ``order`` columns, and the class sizes."""
+    ranked = with_rank(rows, [class_col, *order], "_rank")
+    classes = materialize(ranked.groupBy(class_col).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_size")))
+    placed = ranked.join(F.broadcast(classes.select(class_col, "_first")), class_col)
+    return placed.withColumn("_pos", F.col("_rank") - F.col("_first")).drop("_rank", "_first", *order), classes.drop("_first")
 
 
 def _quota_table(sizes: DataFrame, class_col: str, fraction: float) -> DataFrame:
@@ -142,15 +80,14 @@ def stratified_group_split(
     groups modulo ``folds``), so cross-validation keeps customers whole too."""
     rows = df.filter(F.col(group).isNotNull())
     groups = rows.groupBy(group).agg(F.max(label).alias("_class"), F.count(F.lit(1)).alias("_rows"))
-    keyed = groups.withColumn("_h", order_hash(F.col(group), seed)).withColumn("_cnt", F.lit(1).cast("bigint"))
-    starts = hash_positions(keyed.select("_class", "_h", "_cnt", group, "_rows"), "_class")
-    sizes = keyed.groupBy("_class").agg(F.count(F.lit(1)).alias("_size"))
+    keyed = groups.select("*", order_hash(F.col(group), seed).alias("_h"))
+    placed, sizes = class_positions(keyed, "_class", ["_h"])
     quota = F.broadcast(_quota_table(sizes, "_class", fraction))
-    is_test = F.col("_start") < F.col("_quota")
-    decided = starts.join(quota, "_class").select(
+    is_test = F.col("_pos") < F.col("_quota")
+    decided = placed.join(quota, "_class").select(
         group, "_rows",
         F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-        F.when(~is_test, F.pmod(F.col("_start") - F.col("_quota"), F.lit(folds))).cast("int").alias("fold"),
+        F.when(~is_test, F.pmod(F.col("_pos") - F.col("_quota"), F.lit(folds))).cast("int").alias("fold"),
     )
     return lookup_join(
         rows, decided.select(group, "split", "fold"), group,

@@ -51,7 +51,7 @@ def create_target(
     segments = materialize(segments)
     profile = materialize(seg.segment_profile(r, segments))
     hr = seg.high_risk_cluster(profile)
-    labels = seg.label_customers(r, segments, hr)
+    labels = materialize(seg.label_customers(r, segments, hr), "labels")
     return RiskTarget(r, scaled, segments, profile, labels, cents)
 
 

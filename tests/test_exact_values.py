@@ -259,18 +259,28 @@ def test_split_keeps_rows_of_a_key_with_two_labels(spark):
     assert placed.select("is_high_risk", "_pos").distinct().count() == 21
 
 
-def test_exact_quantiles_bracket_path(spark, monkeypatch):
-    from riskframe.operators import quantiles as q
-
-    monkeypatch.setattr(q, "SINGLE_BUFFER_DISTINCT", 10)
-    vals = [float((i * 7919) % 10007) / 7 for i in range(20001)] + [None]
-    df = one_col(spark, vals).repartition(5)
-    s = sorted(v for v in vals if v is not None)
-    got = q.exact_quantiles(df, ["x"], [0.25, 0.5, 0.9])
-    for p in (0.25, 0.5, 0.9):
-        pos = p * (len(s) - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        assert got["x"][p] == pytest.approx(s[lo] + (pos - lo) * (s[hi] - s[lo]))
+def test_exact_quantiles_over_many_partitions(spark):
+    n = 20001
+    columns = {
+        "spread": [float((i * 7919) % 10007) / 7 for i in range(n)],
+        "skewed": [0.0 if i % 10 else float(i) for i in range(n)],
+        "constant": [3.5] * n,
+        "missing": [None if i % 3 else float("nan") for i in range(n)],
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.9, 0.95, 1.0]
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        got = exact_quantiles(df, list(columns), probs)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    for p in probs:
+        for c in ("spread", "skewed", "constant"):
+            s, pos = sorted(columns[c]), p * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            assert got[c][p] == pytest.approx(s[lo] + (pos - lo) * (s[hi] - s[lo]))
+        assert got["missing"][p] is None
 
 
 def test_pipeline_form_matches_and_reloads(spark, tmp_dir):
