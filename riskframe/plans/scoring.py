@@ -104,7 +104,8 @@ RETRAIN_FEATURES = [
 
 def retrain_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw payments: derive the proxy label, build time and customer
-    features, tune and evaluate both families and record the runs."""
+    features, tune and evaluate both families and record the runs.  The holdout
+    and the folds keep customers whole, as the label is one per customer."""
     from riskframe.operators.features import TimeFeatures
     from riskframe.plans.labels import attach_labels, create_target
 
@@ -112,6 +113,6 @@ def retrain_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = create_target(tx)
     labeled = attach_labels(tx, target.labels)
     enriched = materialize(cust.customer_features(TimeFeatures().transform(labeled)), "retrain_input")
-    split = tr.split_frame(enriched, RETRAIN_FEATURES)
+    split = tr.split_frame(enriched, RETRAIN_FEATURES, group_col="CustomerId")
     return tr.train_models(split, job_dir(spark, "retrain"),
                            features=RETRAIN_FEATURES)

@@ -79,7 +79,7 @@ def risk_request_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     customer_aggregates(load(spark, data_dir, "payments")).write.mode("overwrite").parquet(stored_path)
     req_stream.risk_request_stream(
         stream_table(spark, data_dir, "risk_requests"), model, spark.read.parquet(stored_path),
-        f"{root}/results", f"{root}/checkpoint",
+        f"{root}/results", f"{root}/rejected", f"{root}/checkpoint",
     )
     return req_stream.read_json_results(spark, f"{root}/results", req_stream.RISK_SCHEMA)
 

@@ -2,9 +2,9 @@
 
 The state lives in Spark's checkpointed state store (one grouped aggregate
 per customer, partially aggregated per micro-batch, so a hot customer costs
-no more than others).  Each micro-batch emits the customers it changed
-(update mode) into an update log; the current table is the newest row per
-customer.  A restart from the checkpoint resumes without losing or
+no more than others).  For amount aggregates, each micro-batch emits the
+customers it changed into an update log; the current table is the newest row
+per customer.  For RFM, each micro-batch writes the whole current table.  A restart from the checkpoint resumes without losing or
 double-counting rows; late rows simply count, nothing is dropped.
 """
 
@@ -50,9 +50,10 @@ def rfm_updates(payments: DataFrame, snapshot: dt.datetime) -> DataFrame:
     )
 
 
-def maintain(updates: DataFrame, out: str, checkpoint: str):
-    """Run an update-mode aggregate into the update log at ``out``."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(
+def maintain(updates: DataFrame, out: str, checkpoint: str, mode: str = "update"):
+    """Run an aggregate into ``out``: the changed rows of each batch, or the whole
+    table after each batch (``mode`` complete)."""
+    writer = updates.writeStream.outputMode(mode).foreachBatch(
         lambda df, batch_id: write_batch(df, out, batch_id)
     )
     return run_available(writer, checkpoint)
@@ -68,5 +69,8 @@ def customer_aggregates_stream(payments: DataFrame, out: str, checkpoint: str) -
 
 
 def rfm_stream(payments: DataFrame, snapshot: dt.datetime, out: str, checkpoint: str) -> DataFrame:
-    maintain(rfm_updates(payments, snapshot), out, checkpoint)
-    return current_table(payments.sparkSession, out, RFM_VALUES)
+    """Write the whole RFM table after each batch; returns the newest one."""
+    maintain(rfm_updates(payments, snapshot), out, checkpoint, "complete")
+    tables = payments.sparkSession.read.parquet(out)
+    newest = tables.agg(F.max("batch")).first()[0]
+    return tables.where(F.col("batch") == newest).select("CustomerId", *RFM_VALUES)

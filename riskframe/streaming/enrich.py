@@ -4,6 +4,7 @@ stored per-customer aggregates (read once per query and cached)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.operators.customers import AGGREGATE_COLUMNS, attach_customer_aggregates
 from riskframe.operators.features import TimeFeatures
@@ -16,15 +17,19 @@ def customer_features_stream(payments: DataFrame, stored: DataFrame, out: str, c
     """Append one enriched row per arriving payment to ``out``.
 
     Each micro-batch is joined to the cached aggregate table with the
-    hot-key-safe lookup join.
+    hot-key-safe lookup join; nothing but the output is written.
     """
     table = stored.select("CustomerId", *AGGREGATE_COLUMNS).persist()
     time = TimeFeatures()
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         rows = time.transform(batch)
-        joined = attach_customer_aggregates(rows, table)
-        write_batch(joined.select("TransactionId", *TIME_PARTS, *AGGREGATE_COLUMNS), out, batch_id)
+        key_rows = rows.where("CustomerId is not null").groupBy("CustomerId").agg(F.count("*").alias("_rows")).persist()
+        try:
+            joined = attach_customer_aggregates(rows, table, key_rows=key_rows)
+            write_batch(joined.select("TransactionId", *TIME_PARTS, *AGGREGATE_COLUMNS), out, batch_id)
+        finally:
+            key_rows.unpersist()
 
     try:
         run_available(payments.writeStream.foreachBatch(enrich), checkpoint)

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.validation import PREDICT_REQUEST
+from riskframe.functions.validation import PREDICT_REQUEST, RISK_REQUEST
 from riskframe.operators import scoring as sc
 from riskframe.streaming.sinks import run_available, write_batch
 
@@ -59,18 +59,26 @@ def score_stream(requests: DataFrame, model: PipelineModel, results: str, reject
     return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
 
 
-def risk_request_stream(requests: DataFrame, model: PipelineModel, stored: DataFrame, results: str, checkpoint: str):
+def risk_request_stream(
+    requests: DataFrame, model: PipelineModel, stored: DataFrame, results: str, rejected: str, checkpoint: str
+):
     """Validate arriving risk requests, join stored customer aggregates,
-    score and emit (request_id, CustomerId, risk_probability) as JSON."""
+    score and emit (request_id, CustomerId, risk_probability) as JSON.
+    Invalid requests go to ``rejected`` with their errors."""
+    from riskframe.functions.validation import validate
+
     table = stored.persist()
+    cols = ["request_id", "received_at", "client_id", "body"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = sc.validate_transactions(batch).persist()
-        valid = checked.filter("valid")
-        feats = sc.risk_request_features(valid, table)
-        feats = feats.fillna(0.0, subset=["total_transaction_amount", "avg_transaction_amount", "transaction_count"])
-        write_batch(_as_json(sc.risk_scores(model, feats)), results, batch_id, fmt="text")
-        checked.unpersist()
+        checked = validate(batch, RISK_REQUEST, keep=cols).persist()
+        try:
+            feats = sc.risk_request_features(checked.filter("valid").drop(*cols[1:]), table)
+            feats = feats.fillna(0.0, subset=["total_transaction_amount", "avg_transaction_amount", "transaction_count"])
+            write_batch(_as_json(sc.risk_scores(model, feats)), results, batch_id, fmt="text")
+            write_batch(checked.filter(~F.col("valid")).select(*cols, "errors"), rejected, batch_id)
+        finally:
+            checked.unpersist()
 
     try:
         return run_available(requests.writeStream.foreachBatch(handle), checkpoint)

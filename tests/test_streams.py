@@ -55,6 +55,9 @@ def test_rfm_stream_equals_batch(spark, small_dir, tmp_dir):
     got = agg_stream.rfm_stream(stream, snap, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
     want = rfm_ops.rfm(tx, snapshot=snap).select("CustomerId", "recency", "frequency", "monetary").toPandas()
     assert not mismatches(got.select(*want.columns), want)
+    # The table after each batch holds every customer seen so far.
+    sizes = [r["count"] for r in spark.read.parquet(f"{tmp_dir}/out").groupBy("batch").count().orderBy("batch").collect()]
+    assert len(sizes) == 3 and sizes == sorted(sizes) and sizes[-1] == len(want)
 
 
 def test_feature_stream_equals_batch(spark, small_dir, tmp_dir):
@@ -131,9 +134,12 @@ def test_risk_request_stream_equals_batch(spark, small_dir, tmp_dir):
         ", ".join(f"{c} double" for c in cols) + ", is_high_risk int")
     model = LogisticC(inputCols=cols).fit(train)
     stream = read_stream(spark, f"{tmp_dir}/incoming", REQUESTS, max_files_per_trigger=1)
-    req_stream.risk_request_stream(stream, model, stored, f"{tmp_dir}/res", f"{tmp_dir}/ckpt")
+    req_stream.risk_request_stream(stream, model, stored, f"{tmp_dir}/res", f"{tmp_dir}/rej", f"{tmp_dir}/ckpt")
     got = req_stream.read_json_results(spark, f"{tmp_dir}/res", req_stream.RISK_SCHEMA)
     feats = sc.risk_request_features(sc.valid_only(sc.validate_transactions(reqs)), stored)
     feats = feats.fillna(0.0, subset=["total_transaction_amount", "avg_transaction_amount", "transaction_count"])
     want = sc.risk_scores(model, feats).toPandas()
     assert not mismatches(got, want)
+    rejected = spark.read.parquet(f"{tmp_dir}/rej").drop("batch")
+    assert rejected.count() + len(want) == reqs.count()
+    assert rejected.where("body is not null and size(errors) = 0").count() == 0
