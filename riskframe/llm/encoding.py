@@ -34,6 +34,15 @@ def word_encoder(tokenizer: str) -> "WordEncoder":
     return WordEncoder(tokenizer)
 
 
+def _character_start(data: np.ndarray, at: int) -> int:
+    """The last place up to ``at`` where a UTF-8 character starts or the text ends."""
+    if at >= len(data):
+        return len(data)
+    while at and data[at] & 0xC0 == 0x80:
+        at -= 1
+    return at
+
+
 class WordEncoder:
     """Encodes texts by their words; ``counts`` and ``ids_of`` speak of word slots."""
 
@@ -92,16 +101,17 @@ class WordEncoder:
         """
         done, at, size = [], 0, chunk
         while True:
-            starts, slots = self.words(data[at : at + size], np.array([0]))
-            if at + size >= len(data):
+            end = _character_start(data, at + size)
+            starts, slots = self.words(data[at:end], np.array([0]))
+            if end == len(data):
                 return np.concatenate([*done, slots])
             back = overlap
             while True:
-                back = min(back, size)
-                nxt = at + size - back
+                back = min(back, end - at)
+                nxt = end - back
                 after, _ = wordhash.words(data[nxt : nxt + back], np.array([0]))
                 common = np.intersect1d(after[after > 0] + nxt, starts[starts > 0] + at)
-                if len(common) or back == size:
+                if len(common) or back == end - at:
                     break
                 back *= 2
             if not len(common):  # one word fills the chunk

@@ -123,6 +123,18 @@ def test_tokens_equal_the_library(spark, odd):
         assert at <= 4096
 
 
+def test_long_texts_are_not_cut_inside_a_character(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(4)
+    letters = {"cyrillic": "абвгдежзик", "chinese": "天地玄黄宇宙洪荒日月"}
+    texts = [shift + blank.join("".join(rng.choice(some) for _ in range(5)) for _ in range(15_000))
+             for some in letters.values() for blank in (" ", "") for shift in ("", "a", "ab")]
+    for r in count_tokens(table(spark, texts), "text").collect():
+        assert r.n_tokens == len(whole.encode(texts[r.doc_id], add_special_tokens=False).ids)
+
+
 def test_packing_leaves_little_room():
     lengths = np.random.default_rng(5).integers(1, 101, 2000)
     where, _ = best_two_fit(lengths, 100)
