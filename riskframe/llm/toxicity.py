@@ -1,8 +1,9 @@
 """Toxic documents and the sentences that make them so, learned from document labels.
 
 Multiple-instance learning: only whole documents carry labels.  A document is toxic if
-any of its sentences is, so sentence scores are combined by noisy-or, and the weights of
-the words are fitted through it.
+any of its sentences is, so what its sentences add is combined by noisy-or, and the
+weights of the words are fitted through it.  The chance that a document is toxic without
+any telling word counts once for each document, so clean text of any length stays clean.
 """
 
 from __future__ import annotations
@@ -25,25 +26,26 @@ def _sentences(text: str | None) -> list[str]:
     return _SENTENCE.findall((text or "").lower()) or [""]
 
 
-def _fit(toxic: np.ndarray, quiet: np.ndarray, hits: list[list[list[int]]], n_words: int, rounds: int) -> tuple[np.ndarray, float]:
-    """Word weights and bias from documents: the label, the number of sentences without
-    a chosen word, and the numbers of the chosen words of each other sentence."""
+def _fit(toxic: np.ndarray, hits: list[list[list[int]]], n_words: int, rounds: int) -> tuple[np.ndarray, float]:
+    """Word weights (0 or more) and bias from documents: the label, and the numbers of the
+    chosen words of each sentence that has any."""
     doc_of = np.repeat(np.arange(len(hits)), [len(h) for h in hits]).astype(np.int64)
     found = [x for h in hits for x in h]
     s = np.repeat(np.arange(len(found)), [len(x) for x in found]).astype(np.int64)
     w = np.array([i for x in found for i in x], np.int64)
     theta, bias, docs = np.zeros(n_words), -6.0, max(len(hits), 1)
+    others = 1 - np.bincount(doc_of, minlength=len(hits))  # a sentence adds what it has over the background
     m, v = np.zeros(n_words + 1), np.zeros(n_words + 1)
     for t in range(1, rounds + 1):
         z = bias + np.bincount(s, theta[w], minlength=len(found))
-        total = np.bincount(doc_of, np.logaddexp(0, z), minlength=len(hits)) + quiet * np.logaddexp(0, bias)
+        total = np.bincount(doc_of, np.logaddexp(0, z), minlength=len(hits)) + others * np.logaddexp(0, bias)
         pull = np.where(toxic > 0, -1 / np.expm1(np.clip(total, 1e-4, 50)), 1.0) / docs
         each = pull[doc_of] / (1 + np.exp(-z))
         slope = np.append(np.bincount(w, each[s], minlength=n_words) + 1e-5 * theta,
-                          each.sum() + (pull * quiet).sum() / (1 + np.exp(-bias)))
+                          each.sum() + (pull * others).sum() / (1 + np.exp(-bias)))
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         step = 0.15 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
-        theta, bias = theta - step[:-1], min(bias - step[-1], -2.0)
+        theta, bias = np.maximum(theta - step[:-1], 0), min(bias - step[-1], -2.0)
     return theta, float(bias)
 
 
@@ -79,16 +81,14 @@ def fit_toxicity(
 
     def places(frames):
         for frame in frames:
-            hits, quiet = [], []
+            hits = []
             for text in frame.pop("text"):
                 found = [sorted(number[w] for w in number.keys() & set(_WORD.findall(s))) for s in _sentences(text)]
                 hits.append([x for x in found if x])
-                quiet.append(len(found) - len(hits[-1]))
-            yield frame.assign(quiet=quiet, hits=hits)
+            yield frame.assign(hits=hits)
 
-    rows = sample.mapInPandas(places, "toxic double, quiet long, hits array<array<int>>").collect()
-    weights, bias = _fit(np.array([r["toxic"] for r in rows]), np.array([r["quiet"] for r in rows], float),
-                         [r["hits"] for r in rows], len(words), rounds)
+    rows = sample.mapInPandas(places, "toxic double, hits array<array<int>>").collect()
+    weights, bias = _fit(np.array([r["toxic"] for r in rows]), [r["hits"] for r in rows], len(words), rounds)
     return {"": bias} | dict(zip(words, weights.tolist()))
 
 
@@ -96,7 +96,7 @@ def score_toxicity(df: DataFrame, text: str, weights: dict[str, float], keep_tex
     """Add ``score`` (0 to 1) and the sentences found toxic; ``text`` goes unless kept.
 
     ``toxic_spans`` lists (start, end, score) of each sentence that scores 0.5 or more,
-    in characters.  Null and empty texts get the score of one empty sentence.
+    in characters.  Texts without a telling word, null and empty ones too, all get the same score.
     """
     df = df.drop(*[c for c in ("score", "toxic_spans") if c != text])
     keep = [f for f in df.schema if keep_text or f.name != text]
@@ -105,17 +105,16 @@ def score_toxicity(df: DataFrame, text: str, weights: dict[str, float], keep_tex
     known = words.keys()
 
     def judge(value: str | None) -> tuple[float, list]:
-        total, spans = 0.0, []
+        total, spans = quiet, []
         for found in _SENTENCE.finditer(value.lower() if value else ""):
             hit = known & set(_WORD.findall(found[0]))
             if not hit:
-                total += quiet
                 continue
             z = bias + sum(words[w] for w in hit)
-            total += float(np.logaddexp(0, z))
+            total += float(np.logaddexp(0, z)) - quiet
             if z >= 0:
                 spans.append((found.start(), found.end(), float(1 / (1 + np.exp(-z)))))
-        return float(-np.expm1(-(total or quiet))), spans
+        return float(-np.expm1(-total)), spans
 
     def scored(frames):
         for frame in frames:

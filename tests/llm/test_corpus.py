@@ -103,6 +103,18 @@ def test_toxicity_is_learned_from_document_labels(spark):
     assert [texts[4][s.start : s.end].strip() for s in bad.toxic_spans] == ["you zonk"]
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # "zonk" is a made-up insult; every tenth toxic document has no telling word.
+    texts = [prose(i, 60) + (". you zonk" if i % 4 == 0 and i % 40 else "") for i in range(400)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    weights = fit_toxicity(docs, labels, "doc_id", "text", "toxic")
+    clean = "The sun is out. " * 100_000
+    rows = {r.doc_id: r for r in score_toxicity(table(spark, [clean, "The sun is out.", clean + "You zonk."]), "text", weights).collect()}
+    assert rows[0].score == rows[1].score < 0.5 and not rows[0].toxic_spans
+    assert rows[2].score >= 0.5 and len(rows[2].toxic_spans) == 1
+
+
 def test_tokens_equal_the_library(spark, odd):
     from tokenizers import Tokenizer
 
