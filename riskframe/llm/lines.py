@@ -121,9 +121,10 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 25) -> DataFrame:
     """Keep each line once in the whole table, in the document with the least ``key``.
 
-    Lines within ``edits`` edits (bytes) of each other count as one, also by way of
-    others.  Lines under ``shortest`` bytes stay where they are: short lines are alike by
-    chance.  Returns all columns, ``text`` without the removed lines, and ``n_lines``,
+    Equal lines count as one whatever their length, and so do lines of ``shortest`` bytes
+    or more within ``edits`` edits (bytes) of each other, also by way of others: shorter
+    ones are nearly alike by chance.  Blank lines stay, as they part paragraphs and
+    have no text to repeat.  Returns all columns, ``text`` without the removed lines, and ``n_lines``,
     ``n_links`` (links between its lines and different ones) and ``n_removed``.
     Null and empty texts are left as they are.
     """
@@ -132,8 +133,8 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shor
         "__row": F.monotonically_increasing_id(), "__ids": F.transform(F.split(text, "\n"), lambda s: F.xxhash64(s))}), "documents")
     lines = docs.select(
         "__row", F.col(key).alias("__key"), F.posexplode(F.arrays_zip(F.split(text, "\n").alias("line"), F.col("__ids").alias("id"))).alias("at", "x")
-    ).select("__row", "__key", "at", F.col("x.line").alias("line"), F.col("x.id").alias("id")).where(F.octet_length("line") >= shortest)
-    links = materialize(similar_lines(lines, edits), "links")
+    ).select("__row", "__key", "at", F.col("x.line").alias("line"), F.col("x.id").alias("id")).where(F.btrim("line", F.lit(" \t\r")) != "")
+    links = materialize(similar_lines(lines.where(F.octet_length("line") >= shortest), edits), "links")
     groups = connected_components(links, "a", "b", "id", "group")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     uses = lines.groupBy("id").agg(F.min(F.struct("__key", "__row", "at")).alias("first"), F.count("*").alias("uses"))

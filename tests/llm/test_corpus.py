@@ -199,7 +199,14 @@ def test_lines_within_two_edits_stay_once(spark):
     texts = [f"{prose(1, 20)}\n{line}", f"{line[:-3]}3.1\n{prose(2, 20)}", line.replace("whoever", "nobody else"), None, "", "short\nshort"]
     out = {r.doc_id: r for r in drop_repeated_lines(table(spark, texts), "doc_id", "text").collect()}
     assert out[1].text == prose(2, 20) and (out[1].n_links, out[1].n_removed) == (1, 1)
-    assert [out[i].text for i in (0, 2, 3, 4, 5)] == [texts[i] for i in (0, 2, 3, 4, 5)]
+    assert [out[i].text for i in (0, 2, 3, 4, 5)] == [*[texts[i] for i in (0, 2, 3, 4)], "short"]
+
+
+def test_short_lines_stay_once_if_equal(spark):
+    texts = ["All rights reserved.\n\none", "two\n\nAll rights reserved.", "All rights reserved!\n \none", "\n\n"]
+    out = {r.doc_id: r for r in drop_repeated_lines(table(spark, texts), "doc_id", "text").collect()}
+    assert [out[i].text for i in range(4)] == [texts[0], "two\n", "All rights reserved!\n ", "\n\n"]
+    assert [out[i].n_removed for i in range(4)] == [0, 1, 1, 0]
 
 
 def test_banded_edit_distance():
