@@ -125,10 +125,12 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shor
     or more within ``edits`` edits (bytes) of each other, also by way of others: shorter
     ones are nearly alike by chance.  Blank lines stay, as they part paragraphs and
     have no text to repeat.  Returns all columns, ``text`` without the removed lines, and ``n_lines``,
-    ``n_links`` (links between its lines and different ones) and ``n_removed``.
-    Null and empty texts are left as they are.
+    ``n_links`` (links between its lines and different ones), ``n_removed`` and
+    ``classes``: for each line that has a like, its number in the text (``at``, from 0), the
+    id of all lines that count as one with it (``class``) and the ``key`` of the document
+    that keeps one (``first``).  Null and empty texts are left as they are.
     """
-    df = df.drop(*[c for c in ("n_lines", "n_links", "n_removed") if c not in (key, text)])
+    df = df.drop(*[c for c in ("n_lines", "n_links", "n_removed", "classes") if c not in (key, text)])
     docs = materialize(df.withColumns({
         "__row": F.monotonically_increasing_id(), "__ids": F.transform(F.split(text, "\n"), lambda s: F.xxhash64(s))}), "documents")
     lines = docs.select(
@@ -144,10 +146,12 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shor
     repeats = uses.select("id", "group", "links").join(first, "group")
     again = (F.col("keep.__row") != F.col("__row")) | (F.col("keep.at") != F.col("at"))
     marks = lines.drop("line").join(repeats, "id").groupBy("__row").agg(
-        F.collect_list(F.when(again, F.col("at"))).alias("__drop"), F.sum("links").alias("n_links"))
+        F.collect_list(F.when(again, F.col("at"))).alias("__drop"), F.sum("links").alias("n_links"),
+        F.sort_array(F.collect_list(F.struct("at", F.col("group").alias("class"), F.col("keep.__key").alias("first")))).alias("classes"))
     drop = F.coalesce("__drop", F.array().cast("array<int>"))
     rest = F.array_join(F.filter(F.split(text, "\n"), lambda s, i: ~F.array_contains(F.col("__drop"), i)), "\n")
     return docs.join(marks, "__row", "left").withColumns({
         "n_lines": F.coalesce(F.size("__ids"), F.lit(0)), "n_links": F.coalesce("n_links", F.lit(0)), "n_removed": F.size(drop),
+        "classes": F.coalesce("classes", F.array().cast(marks.schema["classes"].dataType)),
         text: F.when(F.size(drop) > 0, rest).otherwise(F.col(text)),
     }).drop("__row", "__ids", "__drop")

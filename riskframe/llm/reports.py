@@ -91,10 +91,11 @@ def near_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document, and how many repeat a line kept elsewhere."""
+    """Lines of every document, how many repeat a line kept elsewhere, and which
+    documents share them: equal class ids stand for lines that count as one."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, "doc_id", "text").select(
-        "doc_id", "n_lines", "n_links", "n_removed", F.octet_length("text").alias("bytes_left"))
+        "doc_id", "n_lines", "n_links", "n_removed", F.octet_length("text").alias("bytes_left"), "classes")
 
 
 def near_vectors_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.packing import best_two_fit, pack, token_pieces
 from riskframe.llm.pivots import near_vectors
 from riskframe.llm.repeats import remove_repeats
+from riskframe.llm.reports import repeated_lines_report
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
@@ -209,6 +210,16 @@ def test_short_lines_stay_once_if_equal(spark):
     assert [out[i].n_removed for i in range(4)] == [0, 1, 1, 0]
 
 
+def test_line_classes_tell_which_documents_share_a_line(spark, tmp_dir):
+    line = "Licensed to whoever reads this line, version 2.0"
+    texts = ["own", f"{prose(1, 20)}\n{line}", f"{line[:-3]}3.1\nshort", f"short\n{line}", None]
+    table(spark, texts).write.parquet(f"{tmp_dir}/documents.parquet")
+    out = {r.doc_id: [tuple(c) for c in r.classes] for r in repeated_lines_report(spark, tmp_dir).collect()}
+    long, short = out[1][0][1], out[2][1][1]
+    assert long != short
+    assert out == {0: [], 1: [(1, long, 1)], 2: [(0, long, 1), (1, short, 2)], 3: [(0, short, 2), (1, long, 1)], 4: []}
+
+
 def test_banded_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
