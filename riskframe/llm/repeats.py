@@ -4,6 +4,7 @@ Every string of the given length picks an anchor: the least hash among its short
 substrings.  Equal strings pick equal anchors, so they meet in one task, where a
 Burrows-Wheeler transform over the surroundings of the anchors finds what repeats.
 Each string belongs to one anchor, so a place in the corpus is never compared with itself.
+Anchors with too many surroundings for one task have their strings counted by hash instead.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from riskframe.session import materialize
 ANCHOR = 50
 #: Bytes of surroundings that one transform covers.
 BATCH = 2 << 20
+#: Anchors with more surroundings than this part of a batch are hot: no transform takes them.
+HOT = 1 / 4
 
 
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -52,6 +55,16 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return text[first], first - offsets[text[first]], end - first, hashes[anchor[first]], wordhash.span_hashes(sums, first, end)
 
 
+def _strings(parts: pa.Array, length: int):
+    """Every string of ``length`` bytes in these parts: part, start in it and hash."""
+    for at, data, offsets in wordhash.text_blocks(parts):
+        counts = np.maximum(np.diff(offsets) - length + 1, 0)
+        of = np.repeat(np.arange(len(counts)), counts)
+        start = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin = offsets[of] + start
+        yield at + of, start, wordhash.span_hashes(wordhash.prefix_sums(data), begin, begin + length)
+
+
 def _covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """The bytes that strings at these (sorted) starts cover, as (start, end) runs."""
     if not len(starts):
@@ -84,15 +97,18 @@ def remove_repeats(df: DataFrame, text: str, length: int = 200) -> DataFrame:
         anchors, "__row long, start int, size int, anchor long, run long"), "anchors")
     # Equal surroundings are counted once: where they occur twice, all their strings repeat.
     kinds = runs.groupBy("anchor", "run").agg(F.count("*").alias("uses"), F.min(F.struct("__row", "start", "size")).alias("one"))
-    shared = runs.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"), F.count("*").alias("n")).where("n > 1")
-    kinds = materialize(kinds.join(shared, "anchor").select("anchor", "run", "uses", "one", (F.col("a") != F.col("b")).alias("differ")), "kinds")
+    shared = runs.groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b"), F.count("*").alias("n"),
+                                          (F.sum("size") > int(BATCH * HOT)).alias("hot")).where("n > 1")
+    kinds = materialize(kinds.join(shared, "anchor").select(
+        "anchor", "run", "uses", "one", "hot", (F.col("a") != F.col("b")).alias("differ")), "kinds")
     wanted = kinds.where("differ").groupBy(F.col("one.__row").alias("__row")).agg(
-        F.collect_list(F.struct("anchor", "run", "uses", "one.start", "one.size")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "run", "hot", "one.start", "one.size")).alias("wanted"))
     parts = docs.select("__row", F.col(text).cast("binary").alias("__bytes")).join(wanted, "__row").select(F.explode(F.transform(
-        "wanted", lambda w: F.struct(w["anchor"].alias("anchor"), w["run"].alias("run"), w["uses"].alias("uses"),
+        "wanted", lambda w: F.struct(w["anchor"].alias("anchor"), w["run"].alias("run"), w["hot"].alias("hot"),
                                      F.substring(F.col("__bytes"), w["start"] + 1, w["size"]).alias("part")))).alias("x")).select("x.*")
     parts = materialize(parts, "surroundings")
-    batches = max(1, (parts.agg(F.sum(F.length("part"))).first()[0] or 0) // BATCH)
+    few = parts.where("part is not null and not hot").drop("hot")
+    batches = max(1, (few.agg(F.sum(F.length("part"))).first()[0] or 0) // BATCH)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         whole = np.frombuffer(b"\xff".join([*frame["part"], b""]), np.uint8)  # 0xff is in no UTF-8 text
@@ -103,8 +119,22 @@ def remove_repeats(df: DataFrame, text: str, length: int = 200) -> DataFrame:
         return frame.loc[some, ["anchor", "run"]].assign(spans=[f for f in found if f])
 
     spans = "array<struct<start:int,end:int>>"
-    found = parts.where("part is not null").groupBy(F.pmod("anchor", F.lit(batches)).alias("batch")).applyInPandas(
+    found = few.groupBy(F.pmod("anchor", F.lit(batches)).alias("batch")).applyInPandas(
         compare, f"anchor long, run long, spans {spans}")
+
+    def strings(batches):
+        for batch in batches:
+            for of, start, string in _strings(batch.column("part"), length):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("anchor").take(pa.array(of)), batch.column("run").take(pa.array(of)),
+                     pa.array(start.astype(np.int32)), pa.array(string.view(np.int64))], ["anchor", "run", "at", "string"])
+
+    # Equal strings are counted before they are shuffled, so one that is everywhere fills no task.
+    many = parts.where("hot").select("anchor", "run", "part").mapInArrow(strings, "anchor long, run long, at int, string long")
+    again = many.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1")
+    # All strings of a run hold its anchor, so those that repeat cover one span without a gap.
+    found = found.union(many.join(again, ["anchor", "string"], "left_semi").groupBy("anchor", "run").agg(
+        F.array(F.struct(F.min("at").alias("start"), (F.max("at") + length).alias("end"))).alias("spans")))
     twice = kinds.where("uses > 1").select("anchor", "run", F.lit(None).cast(spans).alias("spans"))
     cut = materialize(twice.union(found.join(kinds.where("uses = 1").select("anchor", "run"), ["anchor", "run"])), "repeats")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import curriculum as cur
+from riskframe.llm import repeats
 from riskframe.llm.bwt import repeated_starts
 from riskframe.llm.hilbert import hilbert_shards
 from riskframe.llm.lines import drop_repeated_lines, within_edits
@@ -174,6 +175,25 @@ def test_repeats_by_transform_and_in_documents(spark, odd):
         assert bytes(r.text) == bytes(c for c, k in zip(text, keep) if k)
 
 
+def test_a_passage_with_many_surroundings_fills_no_task(spark, monkeypatch):
+    def small_only(text, length):
+        assert len(text) < 60_000
+        return repeated_starts(text, length)
+
+    monkeypatch.setattr(repeats, "BATCH", 20_000)
+    monkeypatch.setattr(repeats, "repeated_starts", lambda text, length, check=small_only: check(text, length))
+    passage = prose(0, 60)[:230]
+    texts = [f"{prose(2 * i + 1, 60)} {passage} {prose(2 * i + 2, 60)}" for i in range(400)]
+    texts += [texts[0][100:], prose(9_001, 100), prose(9_001, 100)[7:]]
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for r in remove_repeats(table(spark, texts), "text").collect():
+        text, keep = texts[r.doc_id], [True] * len(texts[r.doc_id])
+        for i in range(len(text) - 199):
+            if count[text[i : i + 200]] > 1:
+                keep[i : i + 200] = [False] * 200
+        assert r.text.decode() == "".join(c for c, k in zip(text, keep) if k)
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng, texts = random.Random(3), [None, "", "a b", "A  b", "b a"]
     for g in range(6):
