@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
+from riskframe.llm.whitening import Whitening, all_finite, whiten
 from riskframe.session import materialize
 from riskframe.sources.tables import load
 
@@ -107,3 +109,22 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), "text").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 directions of largest variance, one row for each of them.
+
+    Entries are taken as whole 64ths, shifted to be positive, so that sums and each vector's
+    squared distance to the mean are exact (null where it exceeds a long).
+    """
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = load(spark, data_dir, "embeddings").where(all_finite(F.col("embedding"))).select("vec_id", whole.alias("x"))
+    rows, fit = whiten(vectors, "x", ["vec_id"])
+    if fit is None:
+        fit = Whitening(0, [], np.zeros(0), 0.0, np.zeros((0, 0)), 0.0)
+    apart = F.zip_with("x", F.lit(fit.sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(fit.n), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit([float(v) / fit.total for v in fit.variances]).cast("array<double>")
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
