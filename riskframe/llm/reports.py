@@ -18,6 +18,7 @@ from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
 from riskframe.llm.whitening import Whitening, all_finite, whiten
+from riskframe.llm.winnowing import benchmark_hits
 from riskframe.session import materialize
 from riskframe.sources.tables import load
 
@@ -128,3 +129,11 @@ def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and which items those are."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return benchmark_hits(docs, "text", load(spark, data_dir, "benchmark"), "item_id", "text").select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items")
