@@ -10,10 +10,10 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasSeed
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasSeed
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,33 @@ class LogisticC(Estimator, HasInputCols, HasLabelCol, _Persist):
         return PipelineModel(stages=[scaler, assembler, model])
 
 
+class VectorLogistic(Estimator, HasInputCol, HasLabelCol, _Persist):
+    """The same regression on one vector column, which may be sparse and stays so.
+
+    Entries are divided by their deviation but not centred: that only moves the intercept.
+    Spark divides by the sample deviation, which ``regParam`` makes up for.  Returns a
+    ``PipelineModel`` (scaler, logistic model).
+    """
+
+    C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, inputCol=None, labelCol: str = "is_high_risk", C: float = 1.0):
+        super().__init__()
+        self._setDefault(labelCol="is_high_risk", C=1.0)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        label, n = self.getLabelCol(), df.count()
+        scaler = StandardScaler(inputCol=self.getInputCol(), outputCol="features", withMean=False, withStd=True).fit(df)
+        lr = LogisticRegression(
+            featuresCol="features", labelCol=label, regParam=(n - 1) / (self.getOrDefault("C") * n**2),
+            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10,
+        )
+        prepared = scaler.transform(df).select("features", F.col(label).cast("double").alias(label))
+        return PipelineModel(stages=[scaler, lr.fit(prepared)])
+
+
 def forest_estimator(
     cols: list[str], label: str = "is_high_risk", n_estimators: int = 100, max_depth: int | None = None,
     min_samples_split: int = 2, seed: int = 42,

@@ -11,6 +11,8 @@ by their row number, which a written table fixes, so that they can be parted too
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,14 +100,15 @@ def stratified_group_split(
 FEATURES = ["CountryCode", "Amount", "Value", "PricingStrategy", "FraudResult"]
 
 
+def usable(features: list[str] = FEATURES, label: str = "is_high_risk") -> Column:
+    """Whether a row can be trained on: a 0/1 label and every feature present."""
+    return reduce(and_, [clean_double(F.col(f)).isNotNull() for f in features], F.col(label).isin(0, 1))
+
+
 def training_frame(labeled: DataFrame, features: list[str] = FEATURES, label: str = "is_high_risk",
                    key: str = "TransactionId", keep: list[str] = ()) -> DataFrame:
     """Model input: key, numeric features as doubles, label; rows with a 0/1
     label and every feature present."""
-    cols = {f: clean_double(F.col(f)) for f in features}
-    ok = F.col(label).isin(0, 1)
-    for c in cols.values():
-        ok = ok & c.isNotNull()
-    return labeled.filter(ok).select(
-        key, *keep, *[c.alias(f) for f, c in cols.items()], F.col(label).cast("int").alias(label)
+    return labeled.filter(usable(features, label)).select(
+        key, *keep, *[clean_double(F.col(f)).alias(f) for f in features], F.col(label).cast("int").alias(label)
     )

@@ -158,30 +158,36 @@ def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
     }
 
 
+def record_run(
+    model: PipelineModel, name: str, params: dict, metrics: dict, start: dt.datetime, models_root: str, experiment_id: str = "1",
+) -> DataFrame:
+    """Save a fitted model below ``models_root`` and append its record to ``<models_root>/runs``."""
+    run_id = uuid.uuid4().hex
+    uri = f"{models_root}/models/{run_id}"
+    model.write().overwrite().save(uri)
+    record = (
+        run_id, experiment_id, name, "FINISHED", start, dt.datetime.now(), json.dumps(params),
+        metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], metrics["roc_auc"], uri,
+    )
+    run = SparkSession.getActiveSession().createDataFrame([record], MODEL_RUNS)
+    run.write.mode("append").parquet(f"{models_root}/runs")
+    return run
+
+
 def train_models(
     split: DataFrame, models_root: str, experiment_id: str = "1", forest_grid: dict | None = None,
     features: list[str] = FEATURES,
 ) -> DataFrame:
     """Tune, evaluate and save each family; append one run record per family
     to ``<models_root>/runs`` and return the new records."""
-    spark = split.sparkSession
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    records = []
+    runs = []
     for fam in ("logistic_regression", "random_forest"):
-        run_id = uuid.uuid4().hex
         start = dt.datetime.now()
         model, best, _ = tune_family(train, fam, forest_grid=forest_grid, features=features)
-        metrics = holdout_metrics(model, test)
-        uri = f"{models_root}/models/{run_id}"
-        model.write().overwrite().save(uri)
-        records.append((
-            run_id, experiment_id, fam, "FINISHED", start, dt.datetime.now(), json.dumps(best),
-            metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], metrics["roc_auc"], uri,
-        ))
-    runs = spark.createDataFrame(records, MODEL_RUNS)
-    runs.write.mode("append").parquet(f"{models_root}/runs")
-    return runs
+        runs.append(record_run(model, fam, best, holdout_metrics(model, test), start, models_root, experiment_id))
+    return runs[0].union(runs[1])
 
 
 def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
