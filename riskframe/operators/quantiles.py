@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
@@ -28,7 +28,13 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
 
     NaN counts as missing.  A column without values maps every ``p`` to None.
     """
-    values = [F.struct(F.lit(i).alias("g"), clean_double(F.col(f"`{c}`")).alias("v")) for i, c in enumerate(columns)]
+    return exact_quantiles_by(df, F.lit(0), 1, columns, probs)[0]
+
+
+def exact_quantiles_by(df: DataFrame, group: Column, groups: int, columns: list[str], probs: list[float]) -> list[dict]:
+    """The same for each of ``groups`` groups of rows at once; ``group`` numbers them from 0."""
+    width = len(columns)
+    values = [F.struct((group * width + i).cast("int").alias("g"), clean_double(F.col(f"`{c}`")).alias("v")) for i, c in enumerate(columns)]
     counted = df.select(F.inline(F.array(*values))).where("v is not null").groupBy("g", "v").agg(F.count("*").alias("n"))
     placed = materialize(counted.repartitionByRange("g", "v").withColumn("part", F.spark_partition_id()), "value_counts")
     totals: dict = {}
@@ -50,7 +56,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
                     break
                 before += n
     if not wanted:
-        return {c: {p: None for p in probs} for c in columns}
+        return [{c: {p: None for p in probs} for c in columns} for _ in range(groups)]
     ranks = F.broadcast(df.sparkSession.createDataFrame(wanted, "g int, part int, rank long, at long"))
     upto = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
     near = placed.where(F.col("part").isin(sorted({w[1] for w in wanted}))).withColumn("upto", upto).join(ranks, ["g", "part"])
@@ -63,7 +69,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
         low, high, share = ends(g, p)
         return value[g, low] + share * (value[g, high] - value[g, low]) if share else value[g, low]
 
-    return {c: {p: quantile(g, p) for p in probs} for g, c in enumerate(columns)}
+    return [{c: {p: quantile(at * width + i, p) for p in probs} for i, c in enumerate(columns)} for at in range(groups)]
 
 
 def approx_quantiles(

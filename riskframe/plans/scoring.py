@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,11 @@ from riskframe.operators import customers as cust
 from riskframe.operators import models as mdl
 from riskframe.operators import scoring as sc
 from riskframe.operators import split as spl
+from riskframe.operators.credit import INPUTS, fit_inputs, payment_features
 from riskframe.plans import training as tr
-from riskframe.session import job_dir, materialize
+from riskframe.plans.labels import attach_labels, create_target
+from riskframe.session import exists, job_dir, materialize, shared_dir
+from riskframe.sources.schemas import MODEL_RUNS
 from riskframe.sources.tables import load
 
 
@@ -34,7 +39,7 @@ def request_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def score_requests_report(spark, data_dir):
     """Valid scoring requests scored by the logistic model."""
     model = request_model(spark, data_dir)
-    return sc.score_features(model, sc.valid_only(sc.validate_requests(load(spark, data_dir, "predict_requests"))))
+    return sc.score_features(model, sc.valid_only(sc.validate_requests(load(spark, data_dir, "scoring_requests"))))
 
 
 def stored_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,34 +90,34 @@ def score_latest(spark: SparkSession, runs: DataFrame, requests: DataFrame, expe
     return sc.score_features(model, sc.valid_only(sc.validate_requests(requests)))
 
 
-def score_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train both families (recording runs), then score the requests with the
-    model of the newest run."""
-    root = job_dir(spark, "models")
-    tr.train_models(tr.split_frame(load(spark, data_dir, "labeled_transactions")), root)
-    runs = spark.read.parquet(f"{root}/runs")
-    return score_latest(spark, runs, load(spark, data_dir, "predict_requests"))
+def recorded_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """The run table below ``root``, or None before the first training."""
+    return spark.read.schema(MODEL_RUNS).parquet(f"{root}/runs") if exists(spark, f"{root}/runs") else None
 
 
-# Model inputs built from raw payments: amounts, wall-clock time parts and the
-# customer's amount aggregates.
-RETRAIN_FEATURES = [
-    "Amount", "Value", "transaction_hour", "transaction_day", "transaction_month", "transaction_year",
-    *cust.AGGREGATE_COLUMNS,
-]
+def score_latest_job(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
+    """Score the requests with the newest model recorded below ``models_root``.
 
+    By default that is one folder for all calls, below the shared folder.  A first model is
+    trained only where no run has been recorded yet.
+    """
+    root = models_root or f"{shared_dir(spark)}/riskframe/request_models"
+    runs = recorded_runs(spark, root)
+    if runs is None:
+        start = dt.datetime.now()
+        split = tr.split_frame(load(spark, data_dir, "labeled_transactions"))
+        model = tr.fit_logistic(split.where("split = 'train'"))
+        runs = tr.record_run(model, "logistic_regression", {"C": 1.0}, tr.holdout_metrics(model, split.where("split = 'test'")), start, root)
+    return score_latest(spark, runs, load(spark, data_dir, "scoring_requests"))
 
-def retrain_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw payments: derive the proxy label, build time and customer
-    features, tune and evaluate both families and record the runs.  The holdout
-    and the folds keep customers whole, as the label is one per customer."""
-    from riskframe.operators.features import TimeFeatures
-    from riskframe.plans.labels import attach_labels, create_target
 
+def retrain_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw payments: derive the proxy label, build the complete feature definition, tune
+    and evaluate both families and record the runs.  The holdout and the folds keep customers
+    whole, as the label is one per customer; the saved models score raw payments."""
     tx = load(spark, data_dir, "payments")
-    target = create_target(tx)
-    labeled = attach_labels(tx, target.labels)
-    enriched = materialize(cust.customer_features(TimeFeatures().transform(labeled)), "retrain_input")
-    split = tr.split_frame(enriched, RETRAIN_FEATURES, group_col="CustomerId")
-    return tr.train_models(split, job_dir(spark, "retrain"),
-                           features=RETRAIN_FEATURES)
+    labeled = attach_labels(tx, create_target(tx).labels).where(spl.usable())
+    split = materialize(spl.stratified_group_split(payment_features().transform(labeled)), "retrain_split")
+    inputs, _ = fit_inputs(split.where("split = 'train'"))
+    prepared = materialize(inputs.transform(split).select(INPUTS, tr.LABEL, "split", "fold"), "retrain_inputs")
+    return tr.train_models(prepared, job_dir(spark, "retrain"), features=[INPUTS], before=[payment_features(), inputs])

@@ -6,7 +6,8 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,9 +112,11 @@ def tune_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_family(train: DataFrame, family: str, candidates: int = 5, seed: int = 42,
                 forest_grid: dict | None = None, features: list[str] = FEATURES):
     """Random search: ``candidates`` settings by three-fold AUC, best refitted.
-    Returns (best model, best params, [(params, mean_auc)])."""
+    ``features`` are numeric columns, or one column of vectors.  Returns (best model, best params, [(params, mean_auc)])."""
     if family == "logistic_regression":
-        est = mdl.LogisticC(inputCols=features, labelCol=LABEL)
+        vector = isinstance(train.schema[features[0]].dataType, VectorUDT)
+        est = (mdl.VectorLogistic(inputCol=features[0], labelCol=LABEL) if vector
+               else mdl.LogisticC(inputCols=features, labelCol=LABEL))
         picks = mdl.sample_candidates({"C": mdl.LOGISTIC_C_GRID}, candidates, seed)
         maps = mdl.logistic_param_maps(est, [p["C"] for p in picks])
         shown = [{"C": p["C"], "penalty": "l2", "solver": "lbfgs"} for p in picks]
@@ -149,12 +152,12 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
-    scored = materialize(mdl.with_probabilities(model, test).select(LABEL, "class_1_prob", "predicted_class"))
-    m = met.classification_metrics(scored).first().asDict()
+def holdout_metrics(model: PipelineModel, test: DataFrame, label: str = LABEL) -> dict:
+    scored = materialize(mdl.with_probabilities(model, test).select(label, "class_1_prob", "predicted_class"))
+    m = met.classification_metrics(scored, label).first().asDict()
     return {
         "accuracy": m["accuracy"], "precision": m["precision"], "recall": m["recall"], "f1": m["f1"],
-        "roc_auc": met.roc_auc_value(scored),
+        "roc_auc": met.roc_auc_value(scored, label),
     }
 
 
@@ -176,17 +179,19 @@ def record_run(
 
 def train_models(
     split: DataFrame, models_root: str, experiment_id: str = "1", forest_grid: dict | None = None,
-    features: list[str] = FEATURES,
+    features: list[str] = FEATURES, before: list[Transformer] = (),
 ) -> DataFrame:
     """Tune, evaluate and save each family; append one run record per family
-    to ``<models_root>/runs`` and return the new records."""
+    to ``<models_root>/runs`` and return the new records.  The saved models start with
+    the stages ``before``, which made ``features`` from the raw table."""
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     runs = []
     for fam in ("logistic_regression", "random_forest"):
         start = dt.datetime.now()
         model, best, _ = tune_family(train, fam, forest_grid=forest_grid, features=features)
-        runs.append(record_run(model, fam, best, holdout_metrics(model, test), start, models_root, experiment_id))
+        whole = PipelineModel(stages=[*before, model])
+        runs.append(record_run(whole, fam, best, holdout_metrics(model, test), start, models_root, experiment_id))
     return runs[0].union(runs[1])
 
 

@@ -35,6 +35,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/riskframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any Hadoop file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def materialize(df, name: str = "stage", partition_by: list[str] | None = None):
     """Write ``df`` as Parquet below the shared folder and read it back.
 

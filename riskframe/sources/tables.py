@@ -13,6 +13,7 @@ DECLARED = {
     "labeled_transactions": schemas.RAW_LABELED,
     "predict_requests": schemas.REQUESTS,
     "risk_requests": schemas.REQUESTS,
+    "scoring_requests": schemas.REQUESTS,
     "model_runs": schemas.MODEL_RUNS,
 }
 
