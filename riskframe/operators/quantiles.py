@@ -13,6 +13,7 @@ the partitions that hold them.  Only those totals and the final numbers
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,29 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
 
 def exact_quantiles_by(df: DataFrame, group: Column, groups: int, columns: list[str], probs: list[float]) -> list[dict]:
     """The same for each of ``groups`` groups of rows at once; ``group`` numbers them from 0."""
+    def ends(n: int, p: float) -> tuple[int, int, float]:
+        """The two ranks between which quantile ``p`` lies, and how far it is from the first."""
+        at = p * (n - 1)
+        return math.floor(at), math.ceil(at), at - math.floor(at)
+
+    found = values_at(df, group, columns, lambda n: {k for p in probs for k in ends(n, p)[:2]})
+
+    def quantile(at: int, c: str, p: float) -> float | None:
+        if (at, c) not in found:
+            return None
+        n, value = found[at, c]
+        low, high, share = ends(n, p)
+        return value[low] + share * (value[high] - value[low]) if share else value[low]
+
+    return [{c: {p: quantile(at, c, p) for p in probs} for c in columns} for at in range(groups)]
+
+
+def values_at(df: DataFrame, group: Column, columns: list[str], ranks: Callable[[int], set[int]]) -> dict:
+    """Values at wanted places of each column's sorted non-null values, per group.
+
+    ``ranks`` gives the places (from 0) for a number of values.  Returns
+    ``{(group, column): (number of values, {rank: value})}`` where there are any.
+    """
     width = len(columns)
     values = [F.struct((group * width + i).cast("int").alias("g"), clean_double(F.col(f"`{c}`")).alias("v")) for i, c in enumerate(columns)]
     counted = df.select(F.inline(F.array(*values))).where("v is not null").groupBy("g", "v").agg(F.count("*").alias("n"))
@@ -40,36 +64,24 @@ def exact_quantiles_by(df: DataFrame, group: Column, groups: int, columns: list[
     totals: dict = {}
     for r in placed.groupBy("g", "part").agg(F.sum("n").alias("n")).orderBy("g", "part").collect():
         totals.setdefault(r["g"], []).append((r["part"], r["n"]))
-
-    def ends(g: int, p: float) -> tuple[int, int, float]:
-        """The two ranks between which quantile ``p`` lies, and how far it is from the first."""
-        at = p * (sum(n for _, n in totals[g]) - 1)
-        return math.floor(at), math.ceil(at), at - math.floor(at)
+    found = {g: (sum(n for _, n in parts), {}) for g, parts in totals.items()}
 
     wanted = []  # (column, partition, rank in the column, rank in the partition)
     for g, parts in totals.items():
-        for rank in {k for p in probs for k in ends(g, p)[:2]}:
+        for rank in ranks(found[g][0]):
             before = 0
             for part, n in parts:
                 if rank < before + n:
                     wanted.append((g, part, rank, rank - before))
                     break
                 before += n
-    if not wanted:
-        return [{c: {p: None for p in probs} for c in columns} for _ in range(groups)]
-    ranks = F.broadcast(df.sparkSession.createDataFrame(wanted, "g int, part int, rank long, at long"))
-    upto = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
-    near = placed.where(F.col("part").isin(sorted({w[1] for w in wanted}))).withColumn("upto", upto).join(ranks, ["g", "part"])
-    rows = near.where("at < upto and at >= upto - n").select("g", "rank", "v").collect()
-    value = {(r["g"], r["rank"]): r["v"] for r in rows}
-
-    def quantile(g: int, p: float) -> float | None:
-        if g not in totals:
-            return None
-        low, high, share = ends(g, p)
-        return value[g, low] + share * (value[g, high] - value[g, low]) if share else value[g, low]
-
-    return [{c: {p: quantile(at * width + i, p) for p in probs} for i, c in enumerate(columns)} for at in range(groups)]
+    if wanted:
+        table = F.broadcast(df.sparkSession.createDataFrame(wanted, "g int, part int, rank long, at long"))
+        upto = F.sum("n").over(Window.partitionBy("g", "part").orderBy("v"))
+        near = placed.where(F.col("part").isin(sorted({w[1] for w in wanted}))).withColumn("upto", upto).join(table, ["g", "part"])
+        for r in near.where("at < upto and at >= upto - n").select("g", "rank", "v").collect():
+            found[r["g"]][1][r["rank"]] = r["v"]
+    return {(g // width, columns[g % width]): own for g, own in found.items()}
 
 
 def approx_quantiles(

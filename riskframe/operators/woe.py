@@ -10,12 +10,13 @@ not seen in the fit encode to 0.  ``iv = sum((good_share - bad_share) * woe)``.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.features import TableModel, _Persist
+from riskframe.operators.models import logistic_terms
 from riskframe.operators.profile import stack
 from riskframe.session import materialize
 
@@ -96,3 +97,18 @@ class WoEModel(TableModel, HasInputCols):
         same = (F.col("column_name") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_level"))
         return stack(df, self.getInputCols(), keep=[key, *keep]).join(levels, same, "left").select(
             key, "column_name", "value", F.coalesce("_woe", F.lit(0.0)).alias("woe"), *keep)
+
+
+def scorecard(model: PipelineModel) -> DataFrame:
+    """(column_name, value, woe, points): what each level adds to the log-odds of high risk.
+
+    ``model`` is a ``WoEModel`` followed by the logistic model of its columns.  The row ``intercept``
+    and the points of a payment's levels add up to its log-odds.
+    """
+    table = model.stages[0].table
+    terms = table.sparkSession.createDataFrame(logistic_terms(model), "column_name string, _w double, _mean double, _scale double")
+    levels = table.join(F.broadcast(terms), "column_name").select(
+        "column_name", "value", "woe", (F.col("_w") * (F.col("woe") - F.col("_mean")) / F.col("_scale")).alias("points"))
+    nothing = F.lit(None)
+    return levels.union(terms.where("column_name = 'intercept'").select(
+        "column_name", nothing.cast("string"), nothing.cast("double"), "_w"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import profile as prof
-from riskframe.sources.schemas import IDENTIFIER_AND_CATEGORY_COLUMNS, NUMERIC_COLUMNS
+from riskframe.operators.drift import population_stability
+from riskframe.sources.schemas import ENCODED_CATEGORICAL_COLUMNS, IDENTIFIER_AND_CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from riskframe.sources.tables import load
 
 FRAUD_COLUMNS = ["CurrencyCode", "ProviderId", "ProductCategory", "ChannelId", "PricingStrategy"]
@@ -132,9 +133,16 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         part("density", dens, "column_name", F.col("point"), F.col("density"), F.col("x")),
         part("top", top, "column_name", F.col("rank"), F.col("count"), F.col("value")),
         part("correlation", corr, "column_a", F.col("column_b"), F.col("correlation"), F.col("n_pairs")),
-        part("box", box, "column_name", F.col("item"), F.col("value")),
+        part("box", box.where("item != 'outlier_count'"), "column_name", F.col("item"), F.col("value")),
+        part("outliers", box.where("item = 'outlier_count'"), "column_name", F.lit("count"), F.col("value")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def population_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far current payments have moved from the labelled extract, feature by feature."""
+    return population_stability(load(spark, data_dir, "labeled_transactions"), load(spark, data_dir, "payments"),
+                                ENCODED_CATEGORICAL_COLUMNS, ["Amount", "Value"])

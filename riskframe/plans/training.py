@@ -229,3 +229,24 @@ def woe_encode_report(spark, data_dir):
 def woe_encode_holdout_report(spark, data_dir):
     """WoE fitted on the labelled extract applied to payments (unseen: 0)."""
     return _fitted_woe(spark, _labeled(spark, data_dir)).long(load(spark, data_dir, "payments"))
+
+
+def train_scorecard(labeled: DataFrame, root: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit WoE and a logistic model on it for four fifths of the customers, save, record and reload.
+
+    Returns the reloaded scorer, which takes raw payments, and the payments of all customers with their ``split``.
+    """
+    start = dt.datetime.now()
+    rows = labeled.where(spl.usable()).withColumn(LABEL, F.col(LABEL).cast("int"))
+    split = materialize(spl.stratified_group_split(rows), "scorecard_split")
+    train = split.where("split = 'train'")
+    encoder = woe_ops.WoEEncoder(inputCols=ENCODED_CATEGORICAL_COLUMNS, labelCol=LABEL).fit(train)
+    encoded = materialize(encoder.transform(train).select(*ENCODED_CATEGORICAL_COLUMNS, LABEL), "woe_encoded")
+    model = PipelineModel(stages=[encoder, *fit_logistic(encoded, features=ENCODED_CATEGORICAL_COLUMNS).stages])
+    run = record_run(model, "woe_scorecard", {"C": 1.0}, holdout_metrics(model, split.where("split = 'test'")), start, root, "scorecard")
+    return PipelineModel.load(run.first()["model_uri"]), split
+
+
+def woe_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-odds points of every level of the categorical columns, and the intercept."""
+    return woe_ops.scorecard(train_scorecard(_labeled(spark, data_dir), job_dir(spark, "scorecard"))[0])
