@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.session import materialize
@@ -10,6 +10,14 @@ from riskframe.session import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number of a partition in its low bits
 
 
+def stored_row() -> Column:
+    """File and place of a row in a table read from files: the same each time it is read.
+
+    Tells rows apart, equal ones too, without writing the table again with numbers.
+    """
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+
+
 def with_rank(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add ``name``: the row's position (long, from 0) in the order of ``keys``.
 
