@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import wordhash
@@ -80,12 +80,11 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
     ``lines`` has ``id`` (a hash of the line) and ``line``; repeats are allowed.
     """
-    # One row per different line, so that the index, several times the size of the text, is shuffled once.
-    different = lines.groupBy("id").agg(F.first("line").alias("line"))
-
     def index(probe: bool) -> DataFrame:
         def entries(batches):
             for batch in batches:
+                # A line's repeats within a batch add nothing, so a frequent line is sent once for each.
+                batch = batch.take(pa.array(np.unique(batch.column("id").to_numpy(), return_index=True)[1]))
                 for at, data, offsets in wordhash.text_blocks(batch.column("line"), 1 << 20):
                     ids = batch.column("id").to_numpy()[at : at + len(offsets) - 1]
                     bits = np.left_shift(np.uint64(1), (data & 63).astype(np.uint64))
@@ -97,7 +96,9 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(h.view(np.int64)), pa.array(ids[line]), pa.array(odd[line])], ["segment", "id", "odd"])
 
-        return different.mapInArrow(entries, "segment long, id long, odd int")
+        # Entries meet by segment once: repeats go and lines are compared without another shuffle.
+        made = lines.select("id", "line").mapInArrow(entries, "segment long, id long, odd int")
+        return made.repartition("segment").distinct()
 
     stored = index(False).select("segment", F.col("id").alias("a"), F.col("odd").alias("odd_a"))
     probes = index(True).select("segment", F.col("id").alias("b"), F.col("odd").alias("odd_b"))
@@ -105,7 +106,8 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
     maybe = materialize(stored.join(probes, (stored.segment == probes.segment) & (F.col("a") != F.col("b")) & close).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    wanted = maybe.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Written first, so that Spark knows its size and moves the lines only if it is large.
+    wanted = materialize(maybe.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "wanted")
     pairs = maybe.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
@@ -118,7 +120,9 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     return pairs.mapInPandas(confirm, "a long, b long")
 
 
-def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 25) -> DataFrame:
+def drop_repeated_lines(
+    df: DataFrame, key: str, text: str, edits: int = 2, shortest: int = 25, row: Column | None = None
+) -> DataFrame:
     """Keep each line once in the whole table, in the document with the least ``key``.
 
     Equal lines count as one whatever their length, and so do lines of ``shortest`` bytes
@@ -128,14 +132,15 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shor
     ``n_links`` (links between its lines and different ones), ``n_removed`` and
     ``classes``: for each line that has a like, its number in the text (``at``, from 0), the
     id of all lines that count as one with it (``class``) and the ``key`` of the document
-    that keeps one (``first``).  Null and empty texts are left as they are.
+    that keeps one (``first``).  Null and empty texts are left as they are.  ``row`` tells rows
+    apart each time that ``df`` is read; without it the table is written once with numbers.
     """
     df = df.drop(*[c for c in ("n_lines", "n_links", "n_removed", "classes") if c not in (key, text)])
-    docs = materialize(df.withColumns({
-        "__row": F.monotonically_increasing_id(), "__ids": F.transform(F.split(text, "\n"), lambda s: F.xxhash64(s))}), "documents")
-    lines = docs.select(
-        "__row", F.col(key).alias("__key"), F.posexplode(F.arrays_zip(F.split(text, "\n").alias("line"), F.col("__ids").alias("id"))).alias("at", "x")
-    ).select("__row", "__key", "at", F.col("x.line").alias("line"), F.col("x.id").alias("id")).where(F.btrim("line", F.lit(" \t\r")) != "")
+    docs = df.withColumn("__row", F.monotonically_increasing_id() if row is None else row)
+    if row is None:
+        docs = materialize(docs, "documents")
+    lines = docs.select("__row", F.col(key).alias("__key"), F.posexplode(F.split(text, "\n")).alias("at", "line")).where(
+        F.btrim("line", F.lit(" \t\r")) != "").withColumn("id", F.xxhash64("line"))
     links = materialize(similar_lines(lines.where(F.octet_length("line") >= shortest), edits), "links")
     groups = connected_components(links, "a", "b", "id", "group")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
@@ -143,15 +148,15 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, edits: int = 2, shor
     uses = uses.join(groups, "id", "left").join(degree, "id", "left").where("uses > 1 or group is not null")
     uses = materialize(uses.withColumn("group", F.coalesce("group", "id")), "repeats")
     first = uses.groupBy("group").agg(F.min("first").alias("keep"))
-    repeats = uses.select("id", "group", "links").join(first, "group")
+    repeats = materialize(uses.select("id", "group", "links").join(first, "group"), "kept_lines")
     again = (F.col("keep.__row") != F.col("__row")) | (F.col("keep.at") != F.col("at"))
-    marks = lines.drop("line").join(repeats, "id").groupBy("__row").agg(
+    marks = materialize(lines.drop("line").join(repeats, "id").groupBy("__row").agg(
         F.collect_list(F.when(again, F.col("at"))).alias("__drop"), F.sum("links").alias("n_links"),
-        F.sort_array(F.collect_list(F.struct("at", F.col("group").alias("class"), F.col("keep.__key").alias("first")))).alias("classes"))
+        F.sort_array(F.collect_list(F.struct("at", F.col("group").alias("class"), F.col("keep.__key").alias("first")))).alias("classes")), "marks")
     drop = F.coalesce("__drop", F.array().cast("array<int>"))
     rest = F.array_join(F.filter(F.split(text, "\n"), lambda s, i: ~F.array_contains(F.col("__drop"), i)), "\n")
     return docs.join(marks, "__row", "left").withColumns({
-        "n_lines": F.coalesce(F.size("__ids"), F.lit(0)), "n_links": F.coalesce("n_links", F.lit(0)), "n_removed": F.size(drop),
+        "n_lines": F.coalesce(F.size(F.split(text, "\n")), F.lit(0)), "n_links": F.coalesce("n_links", F.lit(0)), "n_removed": F.size(drop),
         "classes": F.coalesce("classes", F.array().cast(marks.schema["classes"].dataType)),
         text: F.when(F.size(drop) > 0, rest).otherwise(F.col(text)),
-    }).drop("__row", "__ids", "__drop")
+    }).drop("__row", "__drop")

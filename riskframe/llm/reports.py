@@ -19,6 +19,7 @@ from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
 from riskframe.llm.whitening import Whitening, all_finite, whiten
 from riskframe.llm.winnowing import benchmark_hits
+from riskframe.operators.ordering import stored_row
 from riskframe.session import materialize
 from riskframe.sources.tables import load
 
@@ -97,7 +98,7 @@ def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document, how many repeat a line kept elsewhere, and which
     documents share them: equal class ids stand for lines that count as one."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(docs, "doc_id", "text").select(
+    return drop_repeated_lines(docs, "doc_id", "text", row=stored_row()).select(
         "doc_id", "n_lines", "n_links", "n_removed", F.octet_length("text").alias("bytes_left"), "classes")
 
 

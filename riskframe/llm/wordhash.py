@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at a time; the arrays made on the way take about 40 times that.
-BLOCK = 2 << 20
+#: Bytes of text worked on at a time; the arrays made on the way take up to 90 times that,
+#: and a longer text takes as much for its own length.
+BLOCK = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _MIX = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
