@@ -7,7 +7,7 @@ mix takes is packed into sequences.  Each stage reads what the one before it wro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.curriculum import curriculum, training_order
@@ -17,13 +17,15 @@ from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.packing import pack, token_pieces
 from riskframe.llm.reports import training_labels
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
+from riskframe.operators.ordering import stored_row
 from riskframe.session import materialize
 from riskframe.sources.tables import load
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own (``__row``), which doc_id may not be."""
-    return materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+def _row() -> Column:
+    """A key for every document: doc_id and text decide which comes first, and the place in
+    the stored table only parts equal documents."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"), stored_row().alias("stored"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,23 +36,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeated lines go, and documents of which nothing is left."""
-    left = drop_repeated_lines(docs, "doc_id", "text")
+    left = drop_repeated_lines(docs, "doc_id", "text", row=_row())
     return left.where((F.col("n_removed") == 0) | (F.btrim("text", F.lit(" \t\r\n")) != "")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document stays of each group that shares 80% or more of its shingles."""
-    numbered = _with_row(docs)
-    kept = near_duplicates(numbered.select("__row", "text"), "__row", "text", 80).where("kept").select("__row")
-    return numbered.join(kept, "__row", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("__row", _row())
+    kept = near_duplicates(keyed.select("__row", "text"), "__row", "text", 80).where("kept").select("__row")
+    return keyed.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as training reads them: in order, some not at all, some twice."""
-    numbered = _with_row(docs)
-    sizes = numbered.select("__row", "source", count_words(F.col("text")).cast("long").alias("size"))
-    taken = curriculum(sizes, "source", "size", ["__row"]).select("__row", "positions").where(F.size("positions") > 0)
-    return training_order(numbered.join(taken, "__row"), "__position").select(docs.columns)
+    keyed = docs.withColumn("__row", _row())
+    sizes = keyed.select("__row", "source", count_words(F.col("text")).cast("long").alias("size"),
+                         F.col("__row.doc_id").alias("doc_id"), F.col("__row.text").alias("text"))
+    taken = curriculum(sizes, "source", "size", ["doc_id", "text"]).select("__row", "positions").where(F.size("positions") > 0)
+    return training_order(keyed.join(taken, "__row"), "__position").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
