@@ -26,7 +26,7 @@ def train_credit_model(labeled: DataFrame, root: str) -> tuple[PipelineModel, Da
     split = materialize(spl.stratified_group_split(rows.withColumn(LABEL, F.col(LABEL).cast("int"))), "credit_split")
     fitted = credit.fit_credit_model(split.where("split = 'train'"))
     test = split.where("split = 'test'").drop("split", "fold")
-    run = record_run(fitted, "credit_logistic", {"C": 1.0}, holdout_metrics(on_features(fitted), test), start, root, "credit")
+    run = record_run(labeled.sparkSession, fitted, "credit_logistic", {"C": 1.0}, holdout_metrics(on_features(fitted), test), start, root, "credit")
     return PipelineModel.load(run.first()["model_uri"]), test
 
 

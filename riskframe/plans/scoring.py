@@ -107,7 +107,7 @@ def score_latest_job(spark: SparkSession, data_dir: str, models_root: str | None
         start = dt.datetime.now()
         split = tr.split_frame(load(spark, data_dir, "labeled_transactions"))
         model = tr.fit_logistic(split.where("split = 'train'"))
-        runs = tr.record_run(model, "logistic_regression", {"C": 1.0}, tr.holdout_metrics(model, split.where("split = 'test'")), start, root)
+        runs = tr.record_run(spark, model, "logistic_regression", {"C": 1.0}, tr.holdout_metrics(model, split.where("split = 'test'")), start, root)
     return score_latest(spark, runs, load(spark, data_dir, "scoring_requests"))
 
 

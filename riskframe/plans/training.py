@@ -162,7 +162,8 @@ def holdout_metrics(model: PipelineModel, test: DataFrame, label: str = LABEL) -
 
 
 def record_run(
-    model: PipelineModel, name: str, params: dict, metrics: dict, start: dt.datetime, models_root: str, experiment_id: str = "1",
+    spark: SparkSession, model: PipelineModel, name: str, params: dict, metrics: dict, start: dt.datetime, models_root: str,
+    experiment_id: str = "1",
 ) -> DataFrame:
     """Save a fitted model below ``models_root`` and append its record to ``<models_root>/runs``."""
     run_id = uuid.uuid4().hex
@@ -172,7 +173,7 @@ def record_run(
         run_id, experiment_id, name, "FINISHED", start, dt.datetime.now(), json.dumps(params),
         metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], metrics["roc_auc"], uri,
     )
-    run = SparkSession.getActiveSession().createDataFrame([record], MODEL_RUNS)
+    run = spark.createDataFrame([record], MODEL_RUNS)
     run.write.mode("append").parquet(f"{models_root}/runs")
     return run
 
@@ -191,7 +192,7 @@ def train_models(
         start = dt.datetime.now()
         model, best, _ = tune_family(train, fam, forest_grid=forest_grid, features=features)
         whole = PipelineModel(stages=[*before, model])
-        runs.append(record_run(whole, fam, best, holdout_metrics(model, test), start, models_root, experiment_id))
+        runs.append(record_run(split.sparkSession, whole, fam, best, holdout_metrics(model, test), start, models_root, experiment_id))
     return runs[0].union(runs[1])
 
 
@@ -243,7 +244,7 @@ def train_scorecard(labeled: DataFrame, root: str) -> tuple[PipelineModel, DataF
     encoder = woe_ops.WoEEncoder(inputCols=ENCODED_CATEGORICAL_COLUMNS, labelCol=LABEL).fit(train)
     encoded = materialize(encoder.transform(train).select(*ENCODED_CATEGORICAL_COLUMNS, LABEL), "woe_encoded")
     model = PipelineModel(stages=[encoder, *fit_logistic(encoded, features=ENCODED_CATEGORICAL_COLUMNS).stages])
-    run = record_run(model, "woe_scorecard", {"C": 1.0}, holdout_metrics(model, split.where("split = 'test'")), start, root, "scorecard")
+    run = record_run(labeled.sparkSession, model, "woe_scorecard", {"C": 1.0}, holdout_metrics(model, split.where("split = 'test'")), start, root, "scorecard")
     return PipelineModel.load(run.first()["model_uri"]), split
 
 

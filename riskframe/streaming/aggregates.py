@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import clean_double
 from riskframe.functions.time import wall_clock, wall_clock_literal, whole_days_between
 from riskframe.operators.customers import AGGREGATE_COLUMNS
-from riskframe.streaming.sinks import latest_per_key, run_available, write_batch
+from riskframe.streaming.sinks import latest_per_key, run_stream, write_batch
 
 RFM_VALUES = ["recency", "frequency", "monetary"]
 
@@ -50,27 +50,27 @@ def rfm_updates(payments: DataFrame, snapshot: dt.datetime) -> DataFrame:
     )
 
 
-def maintain(updates: DataFrame, out: str, checkpoint: str, mode: str = "update"):
+def maintain(updates: DataFrame, out: str, checkpoint: str, mode: str = "update", every: str | None = None):
     """Run an aggregate into ``out``: the changed rows of each batch, or the whole
     table after each batch (``mode`` complete)."""
     writer = updates.writeStream.outputMode(mode).foreachBatch(
         lambda df, batch_id: write_batch(df, out, batch_id)
     )
-    return run_available(writer, checkpoint)
+    return run_stream(writer, checkpoint, every)
 
 
 def current_table(spark, out: str, value_cols: list[str], key: str = "CustomerId") -> DataFrame:
     return latest_per_key(spark.read.parquet(out), key, value_cols)
 
 
-def customer_aggregates_stream(payments: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    maintain(aggregate_updates(payments), out, checkpoint)
+def customer_aggregates_stream(payments: DataFrame, out: str, checkpoint: str, every: str | None = None) -> DataFrame:
+    maintain(aggregate_updates(payments), out, checkpoint, every=every)
     return current_table(payments.sparkSession, out, AGGREGATE_COLUMNS)
 
 
-def rfm_stream(payments: DataFrame, snapshot: dt.datetime, out: str, checkpoint: str) -> DataFrame:
+def rfm_stream(payments: DataFrame, snapshot: dt.datetime, out: str, checkpoint: str, every: str | None = None) -> DataFrame:
     """Write the whole RFM table after each batch; returns the newest one."""
-    maintain(rfm_updates(payments, snapshot), out, checkpoint, "complete")
+    maintain(rfm_updates(payments, snapshot), out, checkpoint, "complete", every)
     tables = payments.sparkSession.read.parquet(out)
     newest = tables.agg(F.max("batch")).first()[0]
     return tables.where(F.col("batch") == newest).select("CustomerId", *RFM_VALUES)

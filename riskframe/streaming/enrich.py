@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.customers import AGGREGATE_COLUMNS, attach_customer_aggregates
 from riskframe.operators.features import TimeFeatures
-from riskframe.streaming.sinks import run_available, write_batch
+from riskframe.streaming.sinks import run_stream, write_batch
 
 TIME_PARTS = ["transaction_hour", "transaction_day", "transaction_month", "transaction_year"]
 
 
-def customer_features_stream(payments: DataFrame, stored: DataFrame, out: str, checkpoint: str):
+def customer_features_stream(payments: DataFrame, stored: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Append one enriched row per arriving payment to ``out``.
 
     Each micro-batch is joined to the cached aggregate table with the
@@ -32,6 +32,6 @@ def customer_features_stream(payments: DataFrame, stored: DataFrame, out: str, c
             key_rows.unpersist()
 
     try:
-        run_available(payments.writeStream.foreachBatch(enrich), checkpoint)
+        run_stream(payments.writeStream.foreachBatch(enrich), checkpoint, every)
     finally:
         table.unpersist()

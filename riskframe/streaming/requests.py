@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.validation import PREDICT_REQUEST, RISK_REQUEST
 from riskframe.operators import scoring as sc
-from riskframe.streaming.sinks import run_available, write_batch
+from riskframe.streaming.sinks import run_stream, write_batch
 
 SCORE_SCHEMA = "request_id bigint, class_0_prob double, class_1_prob double, predicted_class int"
 RISK_SCHEMA = "request_id bigint, CustomerId string, risk_probability double"
 
 
-def quarantine_stream(requests: DataFrame, out: str, checkpoint: str):
+def quarantine_stream(requests: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Append invalid requests (unchanged, with errors) to a Parquet sink.
 
     Each micro-batch is validated into a cached table and then filtered, so
@@ -35,14 +35,16 @@ def quarantine_stream(requests: DataFrame, out: str, checkpoint: str):
         finally:
             checked.unpersist()
 
-    return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
+    return run_stream(requests.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def _as_json(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
 
 
-def score_stream(requests: DataFrame, model: PipelineModel, results: str, rejected: str, checkpoint: str):
+def score_stream(
+    requests: DataFrame, model: PipelineModel, results: str, rejected: str, checkpoint: str, every: str | None = None
+):
     """Validate each arriving request; score valid ones, quarantine the rest."""
     from riskframe.functions.validation import validate
 
@@ -56,11 +58,12 @@ def score_stream(requests: DataFrame, model: PipelineModel, results: str, reject
         finally:
             checked.unpersist()
 
-    return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
+    return run_stream(requests.writeStream.foreachBatch(handle), checkpoint, every)
 
 
 def risk_request_stream(
-    requests: DataFrame, model: PipelineModel, stored: DataFrame, results: str, rejected: str, checkpoint: str
+    requests: DataFrame, model: PipelineModel, stored: DataFrame, results: str, rejected: str, checkpoint: str,
+    every: str | None = None,
 ):
     """Validate arriving risk requests, join stored customer aggregates,
     score and emit (request_id, CustomerId, risk_probability) as JSON.
@@ -81,7 +84,7 @@ def risk_request_stream(
             checked.unpersist()
 
     try:
-        return run_available(requests.writeStream.foreachBatch(handle), checkpoint)
+        return run_stream(requests.writeStream.foreachBatch(handle), checkpoint, every)
     finally:
         table.unpersist()
 

@@ -27,8 +27,11 @@ def latest_per_key(updates: DataFrame, key: str, value_cols: list[str]) -> DataF
     return newest.select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def run_available(writer, checkpoint: str):
-    """Start a query that processes everything available now, and wait."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(writer, checkpoint: str, every: str | None = None):
+    """Start a query and wait for its end: when all that is available now is processed, or,
+    with ``every`` (such as "10 seconds"), when somebody stops it.  Started again with the same
+    ``checkpoint``, it goes on where it stopped."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    q = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     q.awaitTermination()
     return q

@@ -2,11 +2,12 @@
 
 The store keeps mergeable statistics per customer (count, sum, mean, sum of
 squared deviations, latest event time), so any split of the rows into
-batches gives the same final table.  Each merge is a full outer join of the
-current version with the batch's aggregates, written as a new version
-folder; a version becomes current only when its commit marker exists, and
-it records the batch ids it contains, so a batch is applied once even if a
-merge is retried after a failure.  Streaming jobs join the current version.
+batches gives the same final table.  Customers lie in hash buckets.  A merge
+joins the batch's aggregates with the buckets of its customers alone and writes
+those to a new version folder, whose manifest points to the older files of all
+others.  A version becomes current only when its commit marker exists, and
+it records its batch id, so a batch is applied once even if a merge is
+retried after a failure.  Streaming jobs join the current version.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clean_double
 from riskframe.functions.time import wall_clock
+from riskframe.session import materialize
 
 STATE = ["CustomerId", "n", "total", "mean", "m2", "last_event_time"]
+STATE_SCHEMA = "CustomerId string, n bigint, total double, mean double, m2 double, last_event_time timestamp_ntz"
 COMMIT = "_COMMITTED"
 
 
@@ -57,11 +60,16 @@ def combine(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 class AggregateStore:
-    """Versioned aggregate table at ``root`` (any Hadoop file system)."""
+    """Versioned aggregate table at ``root`` (any Hadoop file system), in hash buckets of customers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A version's manifest names the version that last wrote each bucket.  ``buckets`` is chosen
+    when the store is made; later calls follow its manifest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,32 +89,46 @@ class AggregateStore:
                 best = v if best is None or v > best else best
         return best
 
-    def applied_batches(self, version: int | None = None) -> set:
+    def applied_batches(self, version: int | None = None) -> DataFrame | None:
+        """The ids of all batches in a version (``batch_id``)."""
         v = self.current_version() if version is None else version
         if v is None:
-            return set()
-        return {r[0] for r in self.spark.read.parquet(f"{self._version_dir(v)}/applied").collect()}
+            return None
+        return self.spark.read.parquet(f"{self.root}/version=*/applied").where(F.col("version") <= v).select("batch_id")
+
+    def manifest(self, version: int) -> dict[int, int]:
+        """The version that last wrote each bucket, -1 for none."""
+        rows = self.spark.read.parquet(f"{self._version_dir(version)}/manifest").collect()  # one row per bucket
+        return {r["bucket"]: r["written"] for r in rows}
+
+    def _buckets(self, written: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self._version_dir(v)}/state/bucket={b}" for b, v in written.items() if v >= 0]
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else None
 
     def state(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(f"{self._version_dir(v)}/state")
+        return None if v is None else self._buckets(self.manifest(v))
 
     def merge(self, payments: DataFrame, batch_id: str) -> bool:
-        """Merge one batch; returns False when ``batch_id`` was already applied."""
+        """Merge one batch, writing only the buckets of its customers.
+
+        Returns False when ``batch_id`` was already applied.
+        """
         v = self.current_version()
-        applied = self.applied_batches(v) if v is not None else set()
-        if batch_id in applied:
+        if v is not None and not self.applied_batches(v).where(F.col("batch_id") == batch_id).isEmpty():
             return False
         new = 0 if v is None else v + 1
-        stats = batch_statistics(payments)
-        current = self.state(v) if v is not None else None
-        merged = stats if current is None else combine(current, stats)
+        written = {b: -1 for b in range(self.buckets)} if v is None else self.manifest(v)
+        bucket = F.pmod(F.xxhash64("CustomerId"), F.lit(len(written))).cast("int")
+        stats = materialize(batch_statistics(payments).withColumn("bucket", bucket), "batch_statistics")
+        touched = {r["bucket"] for r in stats.select("bucket").distinct().collect()}
+        current = self._buckets({b: written[b] for b in touched})
+        merged = stats.drop("bucket") if current is None else combine(current, stats.drop("bucket"))
         target = self._version_dir(new)
-        merged.select(*STATE).write.mode("overwrite").parquet(f"{target}/state")
-        ids = sorted(applied | {batch_id})
-        self.spark.createDataFrame([(i,) for i in ids], "batch_id string").write.mode("overwrite").parquet(
-            f"{target}/applied"
-        )
+        merged.select(*STATE, bucket.alias("bucket")).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/state")
+        rows = [(b, new if b in touched else old) for b, old in written.items()]
+        self.spark.createDataFrame(rows, "bucket int, written int").coalesce(1).write.mode("overwrite").parquet(f"{target}/manifest")
+        self.spark.createDataFrame([(batch_id, new)], "batch_id string, version int").coalesce(1).write.mode("overwrite").parquet(f"{target}/applied")
         self._fs.create(self._Path(f"{target}/{COMMIT}")).close()
         return True
 

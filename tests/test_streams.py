@@ -5,13 +5,17 @@ import datetime as dt
 import glob
 import os
 import shutil
+import threading
+import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from compare import mismatches
 from riskframe.operators import customers as cust
 from riskframe.operators import rfm as rfm_ops
 from riskframe.operators import scoring as sc
+from riskframe.plans import streams
 from riskframe.sources.schemas import RAW_TRANSACTIONS, REQUESTS
 from riskframe.sources.tables import load, read_stream
 from riskframe.streaming import aggregates as agg_stream
@@ -113,7 +117,7 @@ def test_store_is_split_independent_and_idempotent(spark, small_dir, tmp_dir):
         assert store.merge(p, f"b{i}")
     assert not store.merge(parts[1], "b1")
     again = AggregateStore(spark, f"{tmp_dir}/store")
-    assert again.applied_batches() == {"b0", "b1", "b2"}
+    assert {r.batch_id for r in again.applied_batches().collect()} == {"b0", "b1", "b2"}
     got = again.read()
     want = cust.customer_aggregates(tx).toPandas()
     assert not mismatches(got.select(*want.columns), want, rel=1e-9)
@@ -122,6 +126,50 @@ def test_store_is_split_independent_and_idempotent(spark, small_dir, tmp_dir):
     assert not mismatches(got.select("CustomerId", "last_event_time"), last)
 
 
+def test_merge_writes_only_the_buckets_it_touches(spark, small_dir, tmp_dir):
+    tx = load(spark, small_dir, "payments").where("CustomerId is not null")
+    store = AggregateStore(spark, f"{tmp_dir}/store", buckets=8)
+    store.merge(tx, "all")
+    one = tx.where(F.col("CustomerId") == tx.first().CustomerId)
+    store.merge(one, "one")
+    assert [os.path.basename(p)[:7] for p in glob.glob(f"{tmp_dir}/store/version=1/state/bucket=*")] == ["bucket="]
+    assert sorted(store.manifest(1).values()) == [0] * 7 + [1]
+    want = cust.customer_aggregates(tx.union(one)).toPandas()
+    assert not mismatches(store.read().select(*want.columns), want, rel=1e-9)
+    store.merge(tx.limit(0), "nothing")
+    assert store.read().count() == len(want)
+
+
+def test_job_resumes_in_its_folder_and_keeps_running_until_stopped(spark, small_dir, tmp_dir):
+    reqs = load(spark, small_dir, "predict_requests")
+    files = split_into_files(reqs, f"{tmp_dir}/src", 4)
+    incoming = f"{tmp_dir}/data/predict_requests.parquet"
+    os.makedirs(incoming)
+    shutil.copy(f"{small_dir}/labeled_transactions.parquet", f"{tmp_dir}/data")
+    deliver(files[:1], incoming)
+    job = lambda **kw: streams.score_stream_job(spark, f"{tmp_dir}/data", folder=f"{tmp_dir}/job", **kw)
+    job()
+    deliver(files[1:2], incoming)
+
+    running = threading.Thread(target=job, kwargs={"every": "1 second"})
+    running.start()
+    folders = lambda: len(glob.glob(f"{tmp_dir}/job/results/batch=*/_SUCCESS"))
+    for arrived, batches in ((files[2:3], 2), ([], 3)):
+        until = time.monotonic() + 60
+        while folders() < batches and time.monotonic() < until:
+            time.sleep(0.2)
+        deliver(arrived, incoming)
+    for query in spark.streams.active:
+        query.stop()
+    running.join()
+
+    deliver(files[3:], incoming)
+    got = job()
+    model = PipelineModel.load(f"{tmp_dir}/job/model")
+    want = sc.score_features(model, sc.validate_requests(reqs).filter("valid")).toPandas()
+    assert not mismatches(got, want) and folders() >= 4
+
+
 def test_risk_request_stream_equals_batch(spark, small_dir, tmp_dir):
     reqs = load(spark, small_dir, "risk_requests")
     deliver(split_into_files(reqs, f"{tmp_dir}/src", 3), f"{tmp_dir}/incoming")
