@@ -3,8 +3,10 @@ numbers null; Parquet read with the declared schema."""
 
 import os
 
+from pyspark.sql import types as T
+
 from riskframe.sources.schemas import RAW_TRANSACTIONS
-from riskframe.sources.tables import load, read_csv_by_header
+from riskframe.sources.tables import load, read_csv_by_header, torn_csv_records
 
 
 def test_csv_matched_by_header_name(spark, tmp_dir):
@@ -26,6 +28,17 @@ def test_csv_matched_by_header_name(spark, tmp_dir):
     assert got["T1"].BatchId is None
 
 
+def test_csv_records_over_several_lines(spark, tmp_dir):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType())])
+    path = os.path.join(tmp_dir, "notes.csv")
+    with open(path, "w") as f:  # made-up notes: a line break, a comma and quotes in text, and two torn records
+        f.write('note,id\n"first\nsecond, ""third""",1\nplain,2\nonly one field\na,3,too many\n')
+    rows = read_csv_by_header(spark, path, schema)
+    assert [tuple(r) for r in rows.orderBy("id").collect()] == [(1, 'first\nsecond, "third"'), (2, "plain")]
+    assert rows.count() == 2 and rows.select("id").where("id > 1").count() == 1
+    assert sorted(r.record.strip() for r in torn_csv_records(spark, path).collect()) == ["a,3,too many", "only one field"]
+
+
 def test_parquet_with_declared_schema(spark, small_dir):
     df = load(spark, small_dir, "payments")
     assert [f.name for f in df.schema.fields] == [f.name for f in RAW_TRANSACTIONS.fields]
