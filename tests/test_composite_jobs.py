@@ -10,7 +10,7 @@ def test_profile_has_every_section(spark, small_dir):
     out = profiling.eda_profile_report(spark, small_dir)
     sections = {r.section for r in out.select("section").distinct().collect()}
     assert sections == {"overview", "summary", "skewness", "missing", "histogram", "density", "top",
-                        "correlation", "box"}
+                        "correlation", "box", "outliers"}
     overview = out.filter("section = 'overview'").count()
     assert overview == 16
 
