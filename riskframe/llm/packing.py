@@ -86,8 +86,8 @@ def token_pieces(df: DataFrame, text: str, tokenizer: str | None = None, room: i
         encoder = word_encoder(spec)
         for batch in batches:
             rows = []
-            for row, (_, slots) in enumerate(encoder.texts(batch.column(text))):
-                ids = np.append(encoder.ids_of(slots), np.uint32(end_id)).astype("<u4")
+            for row, ids in enumerate(encoder.ids(batch.column(text))):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for k, at in enumerate(range(0, len(ids), room)):
                     part = ids[at : at + room]
                     rows.append((row, k, at, len(part), zlib.crc32(part.tobytes())))

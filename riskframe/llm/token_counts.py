@@ -23,7 +23,7 @@ def count_tokens(df: DataFrame, text: str, tokenizer: str | None = None, limit:
     def count(batches):
         encoder = word_encoder(spec)
         for batch in batches:
-            found = [(size, int(encoder.counts[slots].sum())) for size, slots in encoder.texts(batch.column(text))]
+            found = list(encoder.sizes(batch.column(text)))
             sizes, tokens = (pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))
             over = pa.array([f[1] > limit for f in found], pa.bool_())
             yield pa.RecordBatch.from_arrays(

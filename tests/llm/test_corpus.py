@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import curriculum as cur
 from riskframe.llm import repeats
 from riskframe.llm.bwt import repeated_starts
+from riskframe.llm.encoding import WordEncoder, read_tokenizer
 from riskframe.llm.hilbert import hilbert_shards
 from riskframe.llm.lines import drop_repeated_lines, within_edits
 from riskframe.llm.measures import text_measures
@@ -54,7 +55,8 @@ def test_hilbert_shards_are_even_and_gapless(spark, odd):
 
 
 def test_curve_visits_neighbours(spark):
-    from riskframe.llm.hilbert import with_curve_index
+    from riskframe.llm.encoding import WordEncoder, read_tokenizer
+from riskframe.llm.hilbert import with_curve_index
 
     cells = spark.range(512).selectExpr("int(id % 8) a", "int(id div 8 % 8) b", "int(id div 64) c")
     rows = with_curve_index(cells, ["a", "b", "c"], 3, "at").orderBy("at").collect()
@@ -149,6 +151,16 @@ def test_long_texts_are_not_cut_inside_a_character(spark):
         assert r.n_tokens == len(whole.encode(texts[r.doc_id], add_special_tokens=False).ids)
 
 
+def test_chunks_join_where_tokens_agree():
+    encoder, rng = WordEncoder(read_tokenizer()), random.Random(5)
+    pools = ["abc", "天地玄黄宇宙", "'srem ", "!?'s-", "e\u0301a\u0323\u0302 ", "\u1100\u1161\u11a8", "01 a'b", "  \n", "👍🏽 "]
+    for n in range(400):
+        parts = [*rng.sample(pools, 2), "<|endoftext|>", "don't"]
+        text = "".join(rng.choice(parts if n % 2 else parts[0]) for _ in range(rng.randint(100, 300)))
+        found = encoder.long_text(np.frombuffer(text.encode(), np.uint8), chunk=rng.choice([20, 64]), overlap=rng.choice([4, 16]))
+        assert found.tolist() == encoder._library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_leaves_little_room():
     lengths = np.random.default_rng(5).integers(1, 101, 2000)
     where, _ = best_two_fit(lengths, 100)
