@@ -119,6 +119,13 @@ def segment_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return create_target(_payments(spark, data_dir)).profile
 
 
+def segment_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether three segments suit the customers: two to eight compared, with the
+    number of customers that each would label high risk."""
+    scaled = materialize(rfm_ops.rfm_scaled(rfm_ops.rfm(_payments(spark, data_dir))))
+    return seg.compare_segment_counts(scaled, list(range(2, 9)))
+
+
 def risk_labels_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customers are high risk: one 0/1 label per customer."""
     return create_target(_payments(spark, data_dir)).labels.select("CustomerId", "is_high_risk")
