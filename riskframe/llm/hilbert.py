@@ -8,45 +8,45 @@ range of each column, and a reader that filters on any of them opens few files.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators.ordering import with_rank
+from riskframe.session import materialize
 
-#: Bytes of a text, after the prefix that all values share, that take part in quantising.
-_TEXT_BYTES = 6
-
+def _text_cuts(df: DataFrame, column: str, levels: int) -> list[str]:
+    """The values that stand at ``levels`` equal steps through the sorted rows, without the ends.
 
-def _as_number(df: DataFrame, dims: list[str]) -> dict[str, Column]:
-    """A number for each dimension that sorts as the column does."""
-    texts = [d for d in dims if isinstance(df.schema[d].dataType, T.StringType)]
-    numbers = {d: F.col(d).cast("double") for d in dims if d not in texts}
-    if texts:
-        ends = df.agg(*[f(d).alias(f"{n}_{d}") for d in texts for n, f in (("lo", F.min), ("hi", F.max))]).first()
-        for d in texts:
-            shared = os.path.commonprefix([(ends[f"{n}_{d}"] or "").encode() for n in ("lo", "hi")])
-            tail = F.substring(F.encode(d, "UTF-8"), len(shared) + 1, _TEXT_BYTES)
-            numbers[d] = F.conv(F.rpad(F.hex(tail), 2 * _TEXT_BYTES, "0"), 16, 10).cast("double")
-    return numbers
+    Running row counts of the distinct values give them, so whole values count, however
+    late they differ, and a frequent value can stand at several steps.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
+    placed = materialize(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()), "value_counts")
+    order = Window.orderBy("part")
+    parts = placed.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part", (F.sum("rows").over(order) - F.col("rows")).alias("before"),
+        F.sum("rows").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    steps = placed.join(F.broadcast(parts), "part").withColumn("upto", upto).selectExpr(
+        "v", f"(upto - n) * {levels} div total + 1 first", f"least(upto * {levels} div total, {levels - 1}) last").where("first <= last")
+    return [r["v"] for r in steps.select("v", F.explode(F.sequence("first", "last")).alias("step")).orderBy("step").collect()]
 
 
 def with_levels(df: DataFrame, dims: list[str], bits: int) -> tuple[DataFrame, list[str]]:
     """Add a level column (0 to 2^bits - 1) for each dimension; null is level 0.
 
-    The cut points are approximate quantiles over all rows, so that the levels of a
-    skewed column are filled about equally as far as its values allow.
+    The cut points are quantiles over all rows (approximate ones for numbers).  A level says
+    how many of them lie below a value, so few frequent values still spread over all levels.
     """
     names = [f"__level{i}" for i in range(len(dims))]
-    numbers = _as_number(df, dims)
-    df = df.withColumns({n: numbers[d] for n, d in zip(names, dims)})
-    shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = df.agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in names]).first()
-    levels = {
-        n: sum([(F.col(n) > c).cast("int") for c in sorted(set(cuts[n] or []))], F.lit(0)) for n in names
-    }
+    texts = [n for n, d in zip(names, dims) if isinstance(df.schema[d].dataType, T.StringType)]
+    df = df.withColumns({n: F.col(d) if n in texts else F.col(d).cast("double") for n, d in zip(names, dims)})
+    cuts = {n: _text_cuts(df, n, 2**bits) for n in texts}
+    if numbers := [n for n in names if n not in texts]:
+        shares = [i / 2**bits for i in range(1, 2**bits)]
+        cuts |= df.agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in numbers]).first().asDict()
+    levels = {n: sum([(F.col(n) > c).cast("int") for c in cuts[n] or []], F.lit(0)) for n in names}
     return df.withColumns({n: F.coalesce(c, F.lit(0)) for n, c in levels.items()}), names
 
 

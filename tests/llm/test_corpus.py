@@ -13,7 +13,7 @@ from riskframe.llm import curriculum as cur
 from riskframe.llm import repeats
 from riskframe.llm.bwt import repeated_starts
 from riskframe.llm.encoding import WordEncoder, read_tokenizer
-from riskframe.llm.hilbert import hilbert_shards
+from riskframe.llm.hilbert import hilbert_shards, with_levels
 from riskframe.llm.lines import drop_repeated_lines, within_edits
 from riskframe.llm.measures import text_measures
 from riskframe.llm.minhash import near_duplicates
@@ -54,6 +54,15 @@ def test_hilbert_shards_are_even_and_gapless(spark, odd):
     assert hilbert_shards(odd.limit(0), ["source", "doc_id"], ["doc_id"]).count() == 0
 
 
+def test_levels_follow_running_row_counts(spark):
+    names = ["books", *(f"https://{c}.example" for c in "abcdefg"), None]
+    rows = [(names[i % 9], i) for i in range(900)] + [("https://g.example", i) for i in range(800)]
+    found, (text, _) = with_levels(spark.createDataFrame(rows, "source string, n int"), ["source", "n"], 4)
+    values = sorted(s for s, _ in rows if s)
+    cuts = [values[-(-i * len(values) // 16) - 1] for i in range(1, 16)]
+    assert {(r.source, r[text]) for r in found.collect()} == {(s, sum(c < s for c in cuts) if s else 0) for s in names}
+
+
 def test_curve_visits_neighbours(spark):
     from riskframe.llm.hilbert import with_curve_index
 
