@@ -91,6 +91,20 @@ def test_auc_with_ties_matches_brute_force(spark):
     assert met.roc_auc(empty).first().roc_auc is None
 
 
+def test_forest_of_one_file_is_work_for_all_cores(spark, monkeypatch):
+    seen = []
+    fit = mdl.RandomForestClassifier.fit
+
+    def watched(est, data):
+        seen.append((data.rdd.getNumPartitions(), est.getCacheNodeIds()))
+        return fit(est, data)
+
+    monkeypatch.setattr(mdl.RandomForestClassifier, "fit", watched)
+    rows = spark.range(0, 40, 1, 1).selectExpr("double(id) a", "int(id > 20) is_high_risk")
+    mdl.forest_estimator(["a"], n_estimators=2, max_depth=2).fit(rows)
+    assert seen == [(spark.sparkContext.defaultParallelism, True)]
+
+
 def test_forest_finds_planted_signal(spark):
     rng = random.Random(11)
     rows = []
