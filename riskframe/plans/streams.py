@@ -110,7 +110,9 @@ def customer_aggregates_merge_job(spark: SparkSession, data_dir: str) -> DataFra
     store = AggregateStore(spark, f"{job_dir(spark, 'aggregate_store')}/store")
     tx = load(spark, data_dir, "payments")
     month = F.coalesce(F.date_format(wall_clock(F.col("TransactionStartTime")), "yyyy-MM"), F.lit("undated"))
-    batched = materialize(tx.withColumn("_batch", month), "payment_batches", partition_by=["_batch"])
+    # Parting rows by month sorts them, so only what the store reads is taken along.
+    needed = tx.select("CustomerId", "Amount", "TransactionStartTime", month.alias("_batch"))
+    batched = materialize(needed, "payment_batches", partition_by=["_batch"])
     batches = sorted(r[0] for r in batched.select("_batch").distinct().collect())
     for b in batches:
         store.merge(batched.filter(F.col("_batch") == b).drop("_batch"), b)

@@ -16,6 +16,7 @@ from riskframe.operators import customers as cust
 from riskframe.operators import rfm as rfm_ops
 from riskframe.operators import scoring as sc
 from riskframe.plans import streams
+from riskframe.session import materialize
 from riskframe.sources.schemas import RAW_TRANSACTIONS, REQUESTS
 from riskframe.sources.tables import load, read_stream
 from riskframe.streaming import aggregates as agg_stream
@@ -191,3 +192,11 @@ def test_risk_request_stream_equals_batch(spark, small_dir, tmp_dir):
     rejected = spark.read.parquet(f"{tmp_dir}/rej").drop("batch")
     assert rejected.count() + len(want) == reqs.count()
     assert rejected.where("body is not null and size(errors) = 0").count() == 0
+
+
+def test_merge_batches_hold_only_what_the_store_reads(spark, tmp_dir, monkeypatch):
+    spark.createDataFrame([("c", 2.0, "2024-01-05T10:00:00Z", "p")], "CustomerId string, Amount double, TransactionStartTime string, ProductId string").write.parquet(f"{tmp_dir}/payments.parquet")
+    written = []
+    monkeypatch.setattr(streams, "materialize", lambda df, *a, **kw: written.append(df.columns) or materialize(df, *a, **kw))
+    assert streams.customer_aggregates_merge_job(spark, tmp_dir).first()["total_transaction_amount"] == 2.0
+    assert written == [["CustomerId", "Amount", "TransactionStartTime", "_batch"]]
