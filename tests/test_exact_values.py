@@ -310,3 +310,10 @@ def test_given_snapshot_does_not_depend_on_session_zone(spark):
             assert early.count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_values_are_counted_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", None), (None, 2)], "x string, y int")
+    counts = prof.category_counts(rows, ["x", "y"])
+    assert sorted(map(tuple, counts.collect())) == [("x", "a", 2), ("y", "1", 1), ("y", "2", 1)]
+    assert "Generate" not in counts._jdf.queryExecution().toString()  # no task holds the values of all columns
