@@ -3,20 +3,29 @@
 A line that differs from another in at most ``edits`` places, cut into one segment more,
 shares at least one segment with it.  So each line's segments are indexed by length and
 place, every line probes the index with the substrings that could match, and what meets
-is confirmed by a banded bit-parallel edit distance.
+is confirmed by an edit distance that skips what agrees.  Where many lines share a segment, as
+those made from one template do, they are compared within tasks, without a row for each pair.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm import wordhash
 from riskframe.llm.components import connected_components
 from riskframe.session import materialize
 
+#: A segment of more different lines than this is crowded: its lines meet in tasks, not in a join.
+CROWD = 32
+#: Lines and bytes of a crowded segment in one block; every two blocks are compared in a task.
+BLOCK_LINES, BLOCK_BYTES = 500, 16 << 20
+
 
 def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and size of each of the edits + 1 segments of lines with these lengths."""
@@ -30,13 +39,16 @@ def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarr
 
 
 def _entries(data: np.ndarray, offsets: np.ndarray, edits: int, probe: bool):
-    """(line, hash) for every segment of these lines, or for every substring that could match one."""
+    """(line, hash) for every segment of these lines, or for every substring that could match one.
+
+    The last three bits of a hash number the segment."""
     sums, starts = wordhash.prefix_sums(data), offsets[:-1]
     length, lines = np.diff(offsets), np.arange(len(offsets) - 1)
 
     def entry(use, of_length, i, at, n):
         h = wordhash.span_hashes(sums, (starts + at)[use], (starts + at + n)[use])
-        return lines[use], wordhash.mix(h + (of_length[use] * 8 + i).astype(np.uint64))
+        h = wordhash.mix(h + (of_length[use] * 8 + i).astype(np.uint64))
+        return lines[use], (h & ~np.uint64(7)) | np.uint64(i)
 
     if not probe:
         for i, (at, n) in enumerate(_segments(length, edits)):
@@ -50,35 +62,94 @@ def _entries(data: np.ndarray, offsets: np.ndarray, edits: int, probe: bool):
                 yield entry((n > 0) & (other > 0) & (at + move >= 0) & (at + move + n <= length), other, i, at + move, n)
 
 
+def _agree(a: bytes, i: int, b: bytes, j: int) -> int:
+    """How many bytes agree from a[i] and b[j] on."""
+    low, high = 0, min(len(a) - i, len(b) - j) + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[i + low : i + middle] == b[j + low : j + middle]:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """Whether ``edits`` insertions, deletions and replacements turn a into b.
 
-    Bit i of a diagonal band holds whether cell (row, row + i - edits) can be reached;
-    one word of 2 * edits + 1 bits per number of edits is all that is kept.
+    ``reach[d]`` is the most bytes of a that k edits turn into the start of b that is d bytes
+    longer; each edit moves on to where the two differ next, so long lines take few steps.
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    width, home = 2 * edits + 1, edits
-    full = (1 << width) - 1
-    at = {c: sum(1 << j for j, x in enumerate(b) if x == c) << home for c in set(a)}
-    reach = [((1 << (k + 1)) - 1) << home & full for k in range(edits + 1)]
-    for row, c in enumerate(a):
-        equal = (at[c] >> row) & full  # diagonal i: a[row] == b[row + i - edits]
-        new, before = [], 0
-        for k in range(edits + 1):
-            now = reach[k] & equal
-            if k:
-                now |= reach[k - 1] | (reach[k - 1] >> 1) | ((before << 1) & full)
-            new.append(now)
-            before = now
+    reach = {0: _agree(a, 0, b, 0)}
+    for k in range(1, edits + 1):
+        if reach.get(len(b) - len(a)) == len(a):
+            return True
+        new = {}
+        for d in range(-k, k + 1):
+            i = max(reach.get(d, -2) + 1, reach.get(d - 1, -1), reach.get(d + 1, -2) + 1)
+            i = min(i, len(a), len(b) - d)
+            if i >= 0 and i + d >= 0:
+                new[d] = i + _agree(a, i, b, i + d)
         reach = new
-    return bool(reach[edits] >> (len(b) - len(a) + home) & 1)
+    return reach.get(len(b) - len(a)) == len(a)
+
+
+@lru_cache(1 << 12)
+def _cuts(length: int, edits: int) -> list[tuple[int, int]]:
+    return [(int(at[0]), int(n[0])) for at, n in _segments(np.array([length]), edits)]
+
+
+def _first_shared(a: bytes, b: bytes, edits: int) -> int:
+    """Number of the first segment of a that b, which is not shorter, holds where it could match; -1 if none."""
+    shorter = len(b) - len(a)
+    for i, (at, n) in enumerate(_cuts(len(a), edits)):
+        low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
+        # find() looks at the whole window at once: its last match may end where the furthest move ends.
+        if n and low <= high and b.find(a[at : at + n], max(at + low, 0), max(at + high + n, 0)) >= 0:
+            return i
+    return -1
+
+
+def _compare_crowd(frame: pd.DataFrame, edits: int) -> pd.DataFrame:
+    """Links among the lines of one crowded segment, or between two blocks of them: a row for each linked line."""
+    frame = frame.sort_values("id", ignore_index=True)
+    ids, odd, own = (frame[c].to_numpy() for c in ("id", "odd", "own"))
+    lines, segment = [x.encode() for x in frame["line"]], frame["segment"].iloc[0]
+    length, home = np.array([len(x) for x in lines]), np.zeros(len(lines), bool)
+    for at, data, offsets in wordhash.text_blocks(pa.array(lines, pa.large_binary())):
+        for line, h in _entries(data, offsets, edits, False):
+            home[at + line[h.view(np.int64) == segment]] = True
+    apart = frame["first"].iloc[0] != frame["second"].iloc[0]
+    links, root = np.zeros(len(lines), np.int64), list(range(len(lines)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for i in np.flatnonzero(home):
+        longer = length - length[i]
+        near = (longer >= 0) & (longer <= edits) & (np.bitwise_count((odd ^ odd[i]).view(np.uint32)) <= 2 * edits)
+        near[: i + 1] &= longer[: i + 1] > 0  # lines of one length meet once
+        if apart:
+            near &= own != own[i]
+        for j in np.flatnonzero(near):
+            if _first_shared(lines[i], lines[j], edits) == segment & 7 and within_edits(lines[i], lines[j], edits):
+                links[[i, j]] += 1
+                low, high = sorted((top(i), top(j)))
+                root[high] = low
+    linked = np.flatnonzero(links)
+    return pd.DataFrame({"id": ids[linked], "like": ids[[top(i) for i in linked]], "links": links[linked]})
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Links (a, b) between the ``id``s of different lines within ``edits`` edits.
+    """Which different lines are within ``edits`` edits of each other, as rows (id, like, links).
 
-    ``lines`` has ``id`` (a hash of the line) and ``line``; repeats are allowed.
+    ``lines`` has ``id`` (a hash of the line) and ``line``; repeats are allowed.  The ``links`` of a
+    line's rows add up to the number of lines that it is linked with, and ``like`` is a line that it
+    is linked with, maybe by way of others, or the line itself.
     """
     def index(probe: bool) -> DataFrame:
         def entries(batches):
@@ -100,24 +171,42 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         made = lines.select("id", "line").mapInArrow(entries, "segment long, id long, odd int")
         return made.repartition("segment").distinct()
 
-    stored = index(False).select("segment", F.col("id").alias("a"), F.col("odd").alias("odd_a"))
-    probes = index(True).select("segment", F.col("id").alias("b"), F.col("odd").alias("odd_b"))
+    # Of a crowded segment one line stays, which every line that could match meets once.
+    all_of = Window.partitionBy("segment")
+    stored = index(False).select("segment", F.col("id").alias("a"), F.col("odd").alias("odd_a")).withColumns({
+        "crowded": F.count("*").over(all_of) > CROWD, "least": F.min("a").over(all_of)}).where("not crowded or a = least")
+    probes = index(True).select(F.col("segment").alias("__segment"), F.col("id").alias("b"), "odd")
     # One edit changes whether a character's count is odd for two characters at most.
-    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
-    maybe = materialize(stored.join(probes, (stored.segment == probes.segment) & (F.col("a") != F.col("b")) & close).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
+    close = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd"))) <= 2 * edits
+    met = materialize(stored.join(probes, (F.col("segment") == F.col("__segment")) & (F.col("crowded") | (F.col("a") != F.col("b")) & close)).select(
+        "segment", "crowded", "a", "b", "odd"), "candidates")
     # Written first, so that Spark knows its size and moves the lines only if it is large.
-    wanted = materialize(maybe.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    wanted = materialize(met.select(F.col("b").alias("id")).union(met.where("not crowded").select("a")).distinct(), "compared")
     texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "wanted")
-    pairs = maybe.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
+    pairs = met.where("not crowded").join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
 
     def confirm(frames):
         for frame in frames:
-            good = [within_edits(x.encode(), y.encode(), edits) for x, y in zip(frame["line_a"], frame["line_b"])]
-            yield frame.loc[good, ["a", "b"]]
-
-    return pairs.mapInPandas(confirm, "a long, b long")
+            found = []
+            for a, b, segment, x, y in zip(*(frame[c] for c in ("a", "b", "segment", "line_a", "line_b"))):
+                x, y = x.encode(), y.encode()
+                # Lines may meet in several segments, and those of one length in both roles: one meeting counts.
+                if (len(x), a) < (len(y), b) and _first_shared(x, y, edits) == segment & 7 and within_edits(x, y, edits):
+                    found += [(a, min(a, b), 1), (b, min(a, b), 1)]
+            yield pd.DataFrame(found, columns=["id", "like", "links"], dtype="int64")
+
+    crowds = materialize(met.where("crowded").select("segment", F.col("b").alias("id"), "odd").join(texts, "id"), "crowds")
+    blocks = crowds.groupBy("segment").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_LINES, F.sum(F.octet_length("line")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+    dealt = crowds.join(blocks, "segment").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "segment", "id", "odd", "line", "own", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    # Blocks are few bytes but much work, so they keep to as many tasks as a shuffle has.
+    dealt = dealt.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "segment", "first", "second")
+    rows = "id long, like long, links long"
+    return pairs.mapInPandas(confirm, rows).union(dealt.groupBy("segment", "first", "second").applyInPandas(
+        lambda frame: _compare_crowd(frame, edits), rows))
 
 
 def drop_repeated_lines(
@@ -142,8 +231,8 @@ def drop_repeated_lines(
     lines = docs.select("__row", F.col(key).alias("__key"), F.posexplode(F.split(text, "\n")).alias("at", "line")).where(
         F.btrim("line", F.lit(" \t\r")) != "").withColumn("id", F.xxhash64("line"))
     links = materialize(similar_lines(lines.where(F.octet_length("line") >= shortest), edits), "links")
-    groups = connected_components(links, "a", "b", "id", "group")
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    groups = connected_components(links, "id", "like", "id", "group")
+    degree = links.groupBy("id").agg(F.sum("links").alias("links"))
     uses = lines.groupBy("id").agg(F.min(F.struct("__key", "__row", "at")).alias("first"), F.count("*").alias("uses"))
     uses = uses.join(groups, "id", "left").join(degree, "id", "left").where("uses > 1 or group is not null")
     uses = materialize(uses.withColumn("group", F.coalesce("group", "id")), "repeats")

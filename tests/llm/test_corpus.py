@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import curriculum as cur
+from riskframe.llm import lines as lines_module
 from riskframe.llm import repeats
 from riskframe.llm.bwt import repeated_starts
 from riskframe.llm.encoding import WordEncoder, read_tokenizer
 from riskframe.llm.hilbert import hilbert_shards, with_levels
-from riskframe.llm.lines import drop_repeated_lines, within_edits
+from riskframe.llm.lines import drop_repeated_lines, similar_lines, within_edits
 from riskframe.llm.measures import text_measures
 from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.packing import best_two_fit, pack, token_pieces
@@ -260,6 +261,37 @@ def test_line_classes_tell_which_documents_share_a_line(spark, tmp_dir):
     assert out == {0: [], 1: [(1, long, 1)], 2: [(0, long, 1), (1, short, 2)], 3: [(0, short, 2), (1, long, 1)], 4: []}
 
 
+def test_lines_of_one_template_are_linked_without_a_row_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(lines_module, "CROWD", 8)
+    monkeypatch.setattr(lines_module, "BLOCK_LINES", 25)
+    rng = random.Random(5)
+    # Made up for the test: forms of one line with one or two edits, and a few lines of their own.
+    form = "Report number 0000 of the weather station on the hill"
+    made = {form, *(prose(i, 9) for i in range(5)), prose(0, 9) + "x"}
+    while len(made) < 90:
+        line = list(form)
+        for _ in range(rng.choice([1, 1, 1, 2])):
+            at = rng.randrange(len(line))
+            line[at : at + 1] = rng.choice(["", "7", "é", line[at] + "y"])
+        made.add("".join(line))
+    made = sorted(made)
+    near = [[i != j and within_edits(a.encode(), b.encode(), 2) for j, b in enumerate(made)] for i, a in enumerate(made)]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(made)] * 2, "id long, line string")
+    found = similar_lines(frame, 2).collect()
+    links = [sum(r.links for r in found if r.id == i) for i in range(len(made))]
+    assert links == [sum(row) for row in near] and len(found) < sum(links) / 2
+    root = list(range(len(made)))
+    for r in found:
+        a, b = root[r.id], root[r.like]
+        root = [min(a, b) if x in (a, b) else x for x in root]
+    want = list(range(len(made)))
+    for i, row in enumerate(near):
+        for j in np.flatnonzero(row):
+            a, b = want[i], want[j]
+            want = [min(a, b) if x in (a, b) else x for x in want]
+    assert root == want
+
+
 def test_banded_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
