@@ -168,6 +168,22 @@ def test_lookup_join_splits_hot_keys_and_keeps_rows(spark):
     assert "BroadcastHashJoin" in plan
 
 
+def test_lookup_join_deals_a_million_rows_of_one_key_to_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        big = spark.range(1_000_000).select(F.col("id").alias("TransactionId"), F.concat(F.lit("HOT"), F.col("id") * 0).alias("k"))
+        small = spark.createDataFrame([("HOT0", 1.0, 1_000_000)], "k string, v double, _rows long")
+        got = lookup_join(big, small.drop("_rows"), "k", key_rows=small.drop("v"), spread_by=["TransactionId"])
+        tasks = [r["count"] for r in got.where("v = 1").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == 1_000_000 and max(tasks) < 700_000
+
+
 def test_kmeans_does_not_depend_on_partitioning(spark):
     rng = random.Random(2)
     pts = [(f"c{i}", rng.gauss(i % 3, 0.3), rng.gauss(0, 1), rng.gauss(-(i % 3), 0.5)) for i in range(300)]
