@@ -40,3 +40,8 @@ def test_validation_stays_in_the_jvm(spark, small_dir):
 def test_top_values_use_bounded_top_k(spark, small_dir):
     plan = plan_of(profiling.top_categories_report(spark, small_dir))
     assert "TakeOrderedAndProject" in plan and no_python(plan)
+
+
+def test_top_values_count_each_column_without_writing_counts(spark, small_dir):
+    plan = plan_of(profiling.top_categories_report(spark, small_dir))
+    assert "TransactionId:string" in plan and "count:bigint" not in plan
