@@ -4,15 +4,18 @@ Every string of the given length picks an anchor: the least hash among its short
 substrings.  Equal strings pick equal anchors, so they meet in one task, where a
 Burrows-Wheeler transform over the surroundings of the anchors finds what repeats.
 Each string belongs to one anchor, so a place in the corpus is never compared with itself.
-Anchors with too many surroundings for one task have their strings counted by hash instead.
+Where an anchor has too many surroundings for one task, its strings are dealt out by the place
+of the anchor in them, half and half, until those that can be equal fit into one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +27,7 @@ from riskframe.session import materialize
 ANCHOR = 50
 #: Bytes of surroundings that one transform covers.
 BATCH = 2 << 20
-#: Anchors with more surroundings than this part of a batch are hot: no transform takes them.
+#: Anchors with more surroundings than this part of a batch are hot: no transform takes them whole.
 HOT = 1 / 4
 
 
@@ -55,14 +58,36 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return text[first], first - offsets[text[first]], end - first, hashes[anchor[first]], wordhash.span_hashes(sums, first, end)
 
 
-def _strings(parts: pa.Array, length: int):
-    """Every string of ``length`` bytes in these parts: part, start in it and hash."""
+def _places(parts: pa.Array, anchors: np.ndarray) -> np.ndarray:
+    """Where the anchor with the given hash first stands in each part."""
+    out = np.zeros(len(parts), np.int32)
     for at, data, offsets in wordhash.text_blocks(parts):
-        counts = np.maximum(np.diff(offsets) - length + 1, 0)
-        of = np.repeat(np.arange(len(counts)), counts)
-        start = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-        begin = offsets[of] + start
-        yield at + of, start, wordhash.span_hashes(wordhash.prefix_sums(data), begin, begin + length)
+        grams = np.arange(max(0, len(data) - ANCHOR + 1))
+        of = np.searchsorted(offsets, grams, "right") - 1
+        same = wordhash.span_hashes(wordhash.prefix_sums(data), grams, grams + ANCHOR).view(np.int64) == anchors[at + of]
+        found, first = np.unique(of[same], return_index=True)
+        out[at + found] = grams[same][first] - offsets[found]
+    return out
+
+
+def _halves(hot: DataFrame, length: int) -> DataFrame:
+    """Two parts for each part: its strings with the anchor further left in them, and the others.
+
+    ``low`` and ``high`` bound the places of the anchor in the strings of a part; ``place`` is that in
+    the first string.  The strings of a half have a middle in common, which becomes part of the
+    group, so equal strings stay in one group.
+    """
+    def half(low: Column, high: Column) -> Column:
+        place = F.col("place")
+        first, last = F.least(high, place), F.greatest(low, place - F.length("part") + length)
+        return F.struct(
+            F.xxhash64("group", low, F.substring("part", place - low + 1, length - high + low)).alias("group"),
+            low.alias("low"), high.alias("high"), first.alias("place"), (F.col("at") + place - first).alias("at"),
+            F.when(first >= last, F.substring("part", place - first + 1, first - last + length)).alias("part"))
+
+    middle = F.shiftright(F.col("low") + F.col("high"), 1)
+    halves = hot.select("anchor", "run", F.inline(F.array(half(F.col("low"), middle), half(middle + 1, F.col("high")))))
+    return halves.where("part is not null").withColumn("whole", F.xxhash64("part"))
 
 
 def _covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -107,7 +132,30 @@ def remove_repeats(df: DataFrame, text: str, length: int = 200) -> DataFrame:
         "wanted", lambda w: F.struct(w["anchor"].alias("anchor"), w["run"].alias("run"), w["hot"].alias("hot"),
                                      F.substring(F.col("__bytes"), w["start"] + 1, w["size"]).alias("part")))).alias("x")).select("x.*")
     parts = materialize(parts, "surroundings")
-    few = parts.where("part is not null and not hot").drop("hot")
+    spans = "array<struct<start:int,end:int>>"
+
+    def placed(batches):
+        for batch in batches:
+            places = _places(batch.column("part"), batch.column("anchor").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], ["anchor", "run", "part", "place"])
+
+    few = parts.where("part is not null and not hot").select("anchor", "run", F.col("anchor").alias("group"), F.lit(0).alias("at"), "part")
+    hot = parts.where("part is not null and hot").select("anchor", "run", "part").mapInArrow(
+        placed, "anchor long, run long, part binary, place int").select(
+        "*", F.col("anchor").alias("group"), F.lit(0).alias("at"), F.lit(0).alias("low"), F.lit(length - ANCHOR).alias("high"))
+    known = []
+    while not hot.isEmpty():
+        halves = materialize(_halves(hot, length), "halves")
+        alike = halves.groupBy("group", "whole").agg(
+            F.count("*").alias("uses"), F.min(F.struct("anchor", "run", "at", "place", "low", "high", "part")).alias("one"))
+        groups = alike.groupBy("group").agg(
+            (F.min("whole") != F.max("whole")).alias("differ"), (F.sum(F.length("one.part")) > int(BATCH * HOT)).alias("hot"))
+        # Of equal parts, all strings repeat, and one part stands for them when others are compared.
+        known.append(halves.join(alike.where("uses > 1").select("group", "whole"), ["group", "whole"], "left_semi").select(
+            "anchor", "run", F.array(F.struct(F.col("at").alias("start"), (F.col("at") + F.length("part")).alias("end"))).alias("spans")))
+        rest = materialize(alike.join(groups.where("differ"), "group").select("group", "hot", "one.*"), "split")
+        few = few.union(rest.where("not hot").select("anchor", "run", "group", "at", "part"))
+        hot = rest.where("hot").drop("hot")
     batches = max(1, (few.agg(F.sum(F.length("part"))).first()[0] or 0) // BATCH)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -116,25 +164,13 @@ def remove_repeats(df: DataFrame, text: str, length: int = 200) -> DataFrame:
         ends = np.cumsum([len(p) + 1 for p in frame["part"]])
         found = [_covered(np.flatnonzero(starts[e - len(p) - 1 : e - length]), length) for p, e in zip(frame["part"], ends)]
         some = [bool(f) for f in found]
-        return frame.loc[some, ["anchor", "run"]].assign(spans=[f for f in found if f])
+        moved = [[(a + at, b + at) for a, b in f] for f, at in zip(found, frame["at"]) if f]
+        return frame.loc[some, ["anchor", "run"]].assign(spans=moved)
 
-    spans = "array<struct<start:int,end:int>>"
-    found = few.groupBy(F.pmod("anchor", F.lit(batches)).alias("batch")).applyInPandas(
+    found = few.select("anchor", "run", "at", "part", F.pmod("group", F.lit(batches)).alias("batch")).groupBy("batch").applyInPandas(
         compare, f"anchor long, run long, spans {spans}")
+    found = reduce(DataFrame.union, known, found)
 
-    def strings(batches):
-        for batch in batches:
-            for of, start, string in _strings(batch.column("part"), length):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("anchor").take(pa.array(of)), batch.column("run").take(pa.array(of)),
-                     pa.array(start.astype(np.int32)), pa.array(string.view(np.int64))], ["anchor", "run", "at", "string"])
-
-    # Equal strings are counted before they are shuffled, so one that is everywhere fills no task.
-    many = parts.where("hot").select("anchor", "run", "part").mapInArrow(strings, "anchor long, run long, at int, string long")
-    again = many.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1")
-    # All strings of a run hold its anchor, so those that repeat cover one span without a gap.
-    found = found.union(many.join(again, ["anchor", "string"], "left_semi").groupBy("anchor", "run").agg(
-        F.array(F.struct(F.min("at").alias("start"), (F.max("at") + length).alias("end"))).alias("spans")))
     twice = kinds.where("uses > 1").select("anchor", "run", F.lit(None).cast(spans).alias("spans"))
     cut = materialize(twice.union(found.join(kinds.where("uses = 1").select("anchor", "run"), ["anchor", "run"])), "repeats")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))

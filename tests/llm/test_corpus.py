@@ -25,6 +25,7 @@ from riskframe.llm.reports import repeated_lines_report
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.weak_supervision import judge_quality
+from riskframe.session import materialize
 
 DOCS = "doc_id long, text string, source string, score double"
 
@@ -215,6 +216,29 @@ def test_a_passage_with_many_surroundings_fills_no_task(spark, monkeypatch):
         assert r.text.decode() == "".join(c for c, k in zip(text, keep) if k)
 
 
+def test_crowded_surroundings_are_split_into_few_parts(spark, monkeypatch):
+    rows = Counter()
+
+    def counted(df, name="stage", **options):
+        out = materialize(df, name, **options)
+        rows[name] += out.count()
+        return out
+
+    monkeypatch.setattr(repeats, "BATCH", 20_000)
+    monkeypatch.setattr(repeats, "materialize", counted)
+    # Made-up near copies: one character of a text replaced, each time at another place.
+    base = prose(0, 110)
+    texts = [base[: 3 * i] + "#" + base[3 * i + 1 :] for i in range(len(base) // 3)] + [base[50:], base]
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for r in remove_repeats(table(spark, texts), "text").collect():
+        text, keep = texts[r.doc_id], [True] * len(texts[r.doc_id])
+        for i in range(len(text) - 199):
+            if count[text[i : i + 200]] > 1:
+                keep[i : i + 200] = [False] * 200
+        assert r.text.decode() == "".join(c for c, k in zip(text, keep) if k)
+    assert 0 < rows["halves"] < 8 * rows["surroundings"]  # a part holds up to 151 strings
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng, texts = random.Random(3), [None, "", "a b", "A  b", "b a"]
     for g in range(6):
