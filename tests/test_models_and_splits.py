@@ -309,3 +309,24 @@ def test_train_models_records_runs_and_reloadable_models(spark, small_dir, tmp_d
     assert all(0.0 <= r.roc_auc <= 1.0 for r in runs.collect())
     with pytest.raises(RuntimeError, match="experiment 9"):
         sc.require_latest_run(again, "9")
+
+
+def test_fits_of_all_folds_run_side_by_side(spark):
+    from itertools import count
+    from threading import Barrier
+
+    calls, all_here = count(), Barrier(6)
+
+    class Meeting(mdl.LogisticC):
+        def _fit(self, df):
+            if next(calls) < 6:  # two candidates on three folds; the refit comes alone
+                all_here.wait(timeout=60)
+            return super()._fit(df)
+
+    rows = [(float(i % 10), int(i % 10 + i % 7 > 8), i % 3) for i in range(210)]
+    train = spark.createDataFrame(rows, "a double, is_high_risk int, fold int")
+    est = Meeting(inputCols=["a"])
+    found = mdl.cross_validate(est, mdl.logistic_param_maps(est, [0.1, 1.0]), train)
+    assert len(found.avgMetrics) == 2 and all(0.5 < auc <= 1.0 for auc in found.avgMetrics)
+    with pytest.raises(ValueError, match="folds"):
+        mdl.cross_validate(est, mdl.logistic_param_maps(est, [1.0]), train.where("fold != 1"))
