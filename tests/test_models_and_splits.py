@@ -330,3 +330,18 @@ def test_fits_of_all_folds_run_side_by_side(spark):
     assert len(found.avgMetrics) == 2 and all(0.5 < auc <= 1.0 for auc in found.avgMetrics)
     with pytest.raises(ValueError, match="folds"):
         mdl.cross_validate(est, mdl.logistic_param_maps(est, [1.0]), train.where("fold != 1"))
+
+
+def test_families_are_tuned_at_once_and_the_forest_is_the_newest_run(spark, tmp_dir, monkeypatch):
+    from threading import Barrier
+
+    from riskframe.plans import training as tr
+
+    both, tune = Barrier(2), tr.tune_family
+    monkeypatch.setattr(tr, "tune_family", lambda *args, **options: both.wait(timeout=60) >= 0 and tune(*args, **options))
+    rows = [(float(i % 10), int(i % 10 + i % 7 > 8), "test" if i % 5 == 0 else "train", i % 3) for i in range(210)]
+    split = spark.createDataFrame(rows, "a double, is_high_risk int, split string, fold int")
+    grid = {"n_estimators": [3], "max_depth": [2], "min_samples_split": [2]}
+    tr.train_models(split, tmp_dir, forest_grid=grid, features=["a"])
+    runs = spark.read.parquet(f"{tmp_dir}/runs").orderBy("start_time").collect()
+    assert [r.run_name for r in runs] == ["logistic_regression", "random_forest"]
