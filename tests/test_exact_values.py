@@ -216,6 +216,20 @@ def test_mode_of_many_levels(spark):
     assert feat.modes(df, ["c", "k"]) == {"c": "v19", "k": "3"}
 
 
+def test_categories_are_learned_from_one_row_per_combination(spark, monkeypatch):
+    kinds = [("P1", 1), ("P1", 1), ("P2", 10), (None, 10), ("P2", 2), ("P1", 1), (None, None), ("P3", 10), ("P3", 10)]
+    rows = [dict(ProviderId=p, PricingStrategy=k, CustomerId="ann", TransactionStartTime="2024-03-05 08:00:00", Amount=1.0) for p, k in kinds]
+    tx = payments(spark, rows + rows[1:2])
+    learned_from = []
+    for kind in (feat.ModeImputer, feat.DropFirstOneHot):
+        fit = kind._fit
+        monkeypatch.setattr(kind, "_fit", lambda self, df, fit=fit: learned_from.append(df.count()) or fit(self, df))
+    *_, mode, onehot = feat.fit_feature_definition(tx).stages
+    assert learned_from == [6, 6]
+    assert (mode.fills()["ProviderId"], mode.fills()["PricingStrategy"]) == ("P1", "1")  # 10 is as frequent, but larger
+    assert onehot.feature_names() == ["ProviderId_P2", "ProviderId_P3", "PricingStrategy_2", "PricingStrategy_10"]
+
+
 def test_encoding_of_many_levels(spark):
     df = spark.range(20_000).selectExpr(
         "cast(id AS string) AS TransactionId", "concat('v', id) AS c", "cast(id % 2 AS int) AS is_high_risk")
